@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.functions.times import ClockLike
@@ -153,3 +154,60 @@ def run_to_end(query: StreamingQuery, timeout_s: float = 600.0) -> None:
     err = query.exception()
     if err is not None:
         raise RuntimeError(str(err))
+
+
+def maintain_latest_state(
+    silver: DataFrame,
+    table: str,
+    checkpoint: str,
+    fmt: str = DEFAULT_FORMAT,
+    trigger: Mapping[str, object] | None = None,
+) -> StreamingQuery:
+    """Keep a table of each (device_id, type)'s latest reading as Silver rows stream in.
+
+    The stream is a ``max`` aggregation (see ``operators.timeseries.latest_state``)
+    whose state store holds one row per key. On Delta each micro-batch's
+    changed keys are merged in, replacing a row only with a later reading; a
+    Parquet table cannot be updated in place, so it is rewritten from the full
+    state each batch (its size is the number of keys, not of readings). Because
+    ``max`` is idempotent, replaying a batch after a restart changes nothing.
+    """
+    from gaugeflow.operators.timeseries import LATEST_ORDER, READING_STATE, latest_state_columns
+
+    best = F.max(F.struct(*[F.col(c) for c in LATEST_ORDER + READING_STATE])).alias("_best")
+    grouped = silver.groupBy("device_id", "type").agg(best)
+
+    if fmt == "delta":
+
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            from delta.tables import DeltaTable
+
+            rows = latest_state_columns(batch)
+            spark = batch.sparkSession
+            if not DeltaTable.isDeltaTable(spark, table):
+                rows.limit(0).write.format("delta").save(table)
+            # The stored row loses only to a strictly later reading.
+            order = ", ".join(LATEST_ORDER[:2])
+            newer = f"struct(s.{order.replace(', ', ', s.')}) > struct(t.{order.replace(', ', ', t.')})"
+            (
+                DeltaTable.forPath(spark, table)
+                .alias("t")
+                .merge(rows.alias("s"), "t.device_id = s.device_id AND t.type = s.type")
+                .whenMatchedUpdateAll(condition=newer)
+                .whenNotMatchedInsertAll()
+                .execute()
+            )
+
+        mode = "update"
+    else:
+
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            latest_state_columns(batch).write.format(fmt).mode("overwrite").save(table)
+
+        mode = "complete"
+
+    writer = grouped.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    kwargs = trigger_kwargs(trigger)
+    if kwargs:
+        writer = writer.trigger(**kwargs)
+    return writer.start()
