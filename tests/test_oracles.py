@@ -45,29 +45,29 @@ EXACT = [
 
 
 @pytest.mark.parametrize("query,sql", EXACT, ids=[s for _, s in EXACT])
-def test_query_matches_reference_sql(spark, sf001, query, sql):
-    assert_same_rows(query(spark, sf001), sql, sf001)
+def test_query_matches_reference_sql(spark, tables, query, sql):
+    assert_same_rows(query(spark, tables), sql, tables)
 
 
-def test_clean_readings_with_fixed_clock(spark, sf001):
-    raw = read_named(spark, sf001, "raw_readings")
-    assert_same_rows(cleaning.clean_readings(raw, clock=FIXED_CLOCK), "clean_readings_fixed_clock", sf001)
+def test_clean_readings_with_fixed_clock(spark, tables):
+    raw = read_named(spark, tables, "raw_readings")
+    assert_same_rows(cleaning.clean_readings(raw, clock=FIXED_CLOCK), "clean_readings_fixed_clock", tables)
 
 
-def test_landed_readings_match_file_source_rules(spark, sf001):
-    df = plans.landed_readings(spark, sf001).drop("file_path", "line_number", "file_modified")
-    assert_same_rows(df, "json_file_stream", sf001)
+def test_landed_readings_match_file_source_rules(spark, tables):
+    df = plans.landed_readings(spark, tables).drop("file_path", "line_number", "file_modified")
+    assert_same_rows(df, "json_file_stream", tables)
 
 
 @pytest.fixture(scope="module")
-def utf8_messages(tmp_path_factory, sf001) -> str:
+def utf8_messages(tmp_path_factory, tables) -> str:
     """A copy of the topic table without records whose key or body is invalid UTF-8.
 
     What invalid bytes decode to is left open, so the exact comparison runs
     on the records whose text is fully determined.
     """
     folder = str(tmp_path_factory.mktemp("utf8"))
-    src = os.path.join(sf001, "sensor_messages.parquet")
+    src = os.path.join(tables, "sensor_messages.parquet")
     con = duckdb.connect()
     con.execute(
         f"COPY (SELECT * FROM read_parquet('{src}') WHERE (key IS NULL OR try(decode(key)) IS NOT NULL)"
