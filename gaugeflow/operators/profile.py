@@ -119,7 +119,8 @@ def unexpected_payload_fields(messages: DataFrame, expected: Iterable[str] = REA
         F.from_json(text, "map<string,string>", {"mode": "PERMISSIVE"}).alias("fields")
     ).where(F.col("fields").isNotNull())
     examined = objects.select(F.count(F.lit(1))).scalar()
-    names = objects.select(F.explode(F.map_keys("fields")).alias("field_name"))
+    # A name repeated inside one object counts once for it.
+    names = objects.select(F.explode(F.array_distinct(F.map_keys("fields"))).alias("field_name"))
     return (
         names.where(~F.col("field_name").isin(*list(expected)))
         .groupBy("field_name")
