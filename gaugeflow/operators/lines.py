@@ -20,12 +20,13 @@ from gaugeflow.rules import DEFAULT_RULES, READING_FIELDS, SensorRules
 LINE_COLUMNS = ("file_path", "line_number", "file_modified")
 
 
-def _line_readings(line: Column, rules: SensorRules) -> Column:
+def _line_readings(line: Column, parsed: Column, rules: SensorRules) -> Column:
     """Per line, an array of readings each tagged ``_present``; blank lines get one untagged placeholder."""
     tagged = StructType([StructField("_present", BooleanType())] + list(rules.schema.fields))
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in rules.schema.fields]
-    parsed = parse_readings_array(line, rules.schema)
-    as_tagged = F.transform(parsed, lambda r: F.struct(F.lit(True).alias("_present"), *[r[f.name].alias(f.name) for f in rules.schema.fields]))
+    as_tagged = F.transform(
+        parsed, lambda r: F.struct(F.lit(True).alias("_present"), *[r[f.name].alias(f.name) for f in rules.schema.fields])
+    )
     return (
         F.when(is_blank_line(line), F.array(F.struct(F.lit(False).alias("_present"), *nulls)))
         .when(parsed.isNull(), F.array(F.struct(F.lit(True).alias("_present"), *nulls)))
@@ -36,11 +37,16 @@ def _line_readings(line: Column, rules: SensorRules) -> Column:
 
 
 def _exploded(lines: DataFrame, rules: SensorRules) -> DataFrame:
-    # Every line yields at least one row (pos 0), so lines are countable after
-    # the explode; _present marks the rows that are real readings.
-    return lines.select(
+    # The parse gets its own projection so it runs once per line; Catalyst does
+    # not inline an expensive expression that the next projection uses often.
+    # Every line then yields at least one row (pos 0), so lines stay countable
+    # after the explode; _present marks the rows that are real readings.
+    parsed = lines.select(
+        *[F.col(c) for c in LINE_COLUMNS], "line", parse_readings_array(F.col("line"), rules.schema).alias("_parsed")
+    )
+    return parsed.select(
         *[F.col(c) for c in LINE_COLUMNS],
-        F.posexplode(_line_readings(F.col("line"), rules)).alias("_pos", "_r"),
+        F.posexplode(_line_readings(F.col("line"), F.col("_parsed"), rules)).alias("_pos", "_r"),
     ).select(*[F.col(c) for c in LINE_COLUMNS], "_pos", "_r.*")
 
 
@@ -75,29 +81,42 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_file_deliveries(lines: DataFrame) -> DataFrame:
+def duplicate_file_deliveries(lines: DataFrame, broadcast_rows: int = 100_000) -> DataFrame:
     """Files whose lines equal, byte for byte, those of an earlier file under another name.
 
-    Files are grouped by content fingerprint; the original of a group is the
-    earliest landed, ties by path. Every candidate is then checked line by
-    line against its original, so a fingerprint collision can never report a
-    false copy.
+    Files are grouped by content fingerprint (one aggregate, combined per task
+    before the shuffle); the original of a group is the earliest landed, ties
+    by path. Every candidate is then checked line by line against its
+    original, so a fingerprint collision can never report a false copy.
+
+    Only candidate files' lines take part in that check. The candidate pairs
+    are written to the session's checkpoint folder and counted; up to
+    ``broadcast_rows`` pairs they are broadcast, so the lines are filtered
+    where they are read, and beyond that the filter is a shuffle join.
     """
     group = ["lines", "_chars", "_h1", "_h2"]
     prints = _fingerprints(lines)
-    originals = prints.groupBy(*group).agg(
-        F.min(F.struct("file_modified", "file_path")).getField("file_path").alias("original_path"),
-        F.count(F.lit(1)).alias("_members"),
-    ).where(F.col("_members") > 1)
+    originals = (
+        prints.groupBy(*group)
+        .agg(
+            F.min(F.struct("file_modified", "file_path")).getField("file_path").alias("original_path"),
+            F.count(F.lit(1)).alias("_members"),
+        )
+        .where(F.col("_members") > 1)
+    )
     candidates = (
         prints.join(originals, group)
         .where(F.col("file_path") != F.col("original_path"))
         .select("file_path", "original_path", "lines", "file_modified")
+        .checkpoint()
     )
-    copy_lines = lines.select("file_path", "line_number", F.col("line").alias("_copy_line")).join(
-        candidates.select("file_path", "original_path"), "file_path"
-    )
-    orig_lines = lines.select(
+    small = candidates.count() <= broadcast_rows
+    pairs = candidates.select("file_path", "original_path")
+    origs = pairs.select(F.col("original_path").alias("file_path")).distinct()
+    if small:
+        pairs, origs = F.broadcast(pairs), F.broadcast(origs)
+    copy_lines = lines.select("file_path", "line_number", F.col("line").alias("_copy_line")).join(pairs, "file_path")
+    orig_lines = lines.join(origs, "file_path").select(
         F.col("file_path").alias("original_path"), "line_number", F.col("line").alias("_orig_line")
     )
     differing = (

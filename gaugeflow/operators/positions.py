@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.rules import POSITION_COLUMNS, SILVER_COLUMNS
@@ -14,6 +14,11 @@ from gaugeflow.rules import POSITION_COLUMNS, SILVER_COLUMNS
 OFFSET_BUCKET = 1 << 20
 
 
+def floor_div(column: str, width: int) -> Column:
+    """Exact integer floor of ``column / width`` for a long column (no rounding through doubles)."""
+    return F.expr(f"(`{column}` - pmod(`{column}`, {int(width)})) div {int(width)}")
+
+
 def first_copies(silver: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """One row per message position: the copy with the smallest ingest time.
 
@@ -62,7 +67,7 @@ def offset_gaps(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
     present = (
         messages.select(*keys, "offset")
         .distinct()
-        .withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket)))
+        .withColumn("_bucket", floor_div("offset", bucket))
     )
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("offset")
     inner = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.rules import DEFAULT_RANGES, READING_FIELDS
@@ -111,19 +111,23 @@ def unexpected_payload_fields(messages: DataFrame, expected: Iterable[str] = REA
     """Top-level field names outside the reading schema, with how many objects carry each.
 
     Only bodies that are valid UTF-8 and parse as one JSON object are
-    examined (NaN and Infinity tokens allowed); the share divides by the
-    number examined, which Spark computes once as a scalar subquery.
+    examined (NaN and Infinity tokens allowed). Each examined object also
+    yields one null-named marker row, so a single aggregation counts both the
+    names and the objects; the share's denominator is read back from that
+    aggregate as a scalar subquery, which reuses its shuffle instead of
+    parsing the bodies again.
     """
     text = F.col("value").cast("string")
-    objects = messages.where(F.is_valid_utf8(text)).select(
-        F.from_json(text, "map<string,string>", {"mode": "PERMISSIVE"}).alias("fields")
-    ).where(F.col("fields").isNotNull())
-    examined = objects.select(F.count(F.lit(1))).scalar()
-    # A name repeated inside one object counts once for it.
-    names = objects.select(F.explode(F.array_distinct(F.map_keys("fields"))).alias("field_name"))
+    fields = F.from_json(text, "map<string,string>", {"mode": "PERMISSIVE"})
+    # A body that is not one object parses to null and explodes to no rows, so
+    # no separate null test (which Catalyst would turn into a second parse).
+    objects = messages.where(F.is_valid_utf8(text)).select(fields.alias("fields"))
+    unexpected = F.filter(F.array_distinct(F.map_keys("fields")), lambda k: ~k.isin(*list(expected)))
+    marked = objects.select(F.explode(F.concat(F.array(F.lit(None).cast("string")), unexpected)).alias("field_name"))
+    counts = marked.groupBy("field_name").agg(F.count(F.lit(1)).alias("messages"))
+    examined = F.max(F.when(F.col("field_name").isNull(), F.col("messages"))).over(Window.partitionBy())
     return (
-        names.where(~F.col("field_name").isin(*list(expected)))
-        .groupBy("field_name")
-        .agg(F.count(F.lit(1)).alias("messages"))
-        .withColumn("share", F.col("messages") / examined)
+        counts.withColumn("share", F.col("messages") / examined)
+        .where(F.col("field_name").isNotNull())
+        .select("field_name", "messages", "share")
     )

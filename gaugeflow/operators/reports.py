@@ -57,6 +57,10 @@ def listing(df: DataFrame, columns: Sequence[str] = ("device_id", "type")) -> Da
     """The named columns of every row, sorted ascending by each in turn, duplicates kept.
 
     A global sort: Spark samples the keys, range-partitions the rows and sorts
-    each range, so the work spreads over all tasks.
+    each range. Rows equal in the listed columns are interchangeable, so a
+    hash of the whole row is added as a last sort key; the range partitioner
+    can then split a hot key's rows over many tasks instead of one.
     """
-    return df.select(*columns).orderBy(*[F.col(c).asc() for c in columns])
+    spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_spread")
+    ordered = df.select(*columns, spread).orderBy(*[F.col(c).asc() for c in columns], F.col("_spread"))
+    return ordered.drop("_spread")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.positions import first_copies
+from gaugeflow.operators.positions import first_copies, floor_div
 
 READING_STATE = ("building", "floor", "value", "unit")
 
@@ -109,10 +109,10 @@ def silent_periods(
     pairs neighbours sees one row per non-empty bucket, never the raw times.
     """
     width = int(gap / dt.timedelta(microseconds=1))
-    bucket = F.floor(F.unix_micros(F.col(time)) / F.lit(width))
     spans = (
         df.where(F.col(time).isNotNull())
-        .groupBy(F.col(key), bucket.alias("_b"))
+        .withColumn("_us", F.unix_micros(F.col(time)))
+        .groupBy(F.col(key), floor_div("_us", width).alias("_b"))
         .agg(F.min(time).alias("_lo"), F.max(time).alias("_hi"))
     )
     nxt = Window.partitionBy(key).orderBy("_b")

@@ -24,13 +24,16 @@ def topic_stream(
     starting: str = "latest",
     fail_on_data_loss: bool = False,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     extra_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to a topic; records arrive with the seven envelope columns unchanged.
 
     ``starting`` applies only when the query has no checkpoint; afterwards the
     checkpoint's offsets rule. With ``fail_on_data_loss`` off, expired or
-    missing offsets are skipped instead of failing the query.
+    missing offsets are skipped instead of failing the query. A partition
+    overloaded by a hot key is one Kafka partition but need not be one task:
+    ``min_partitions`` makes Spark split large offset ranges across tasks.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -41,6 +44,8 @@ def topic_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for k, v in (extra_options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
@@ -53,17 +58,20 @@ def topic_batch(
     starting: str = "earliest",
     ending: str = "latest",
     fail_on_data_loss: bool = False,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Every record the topic retains between explicit start and end offsets, as one batch."""
-    return (
+    reader = (
         spark.read.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
         .option("endingOffsets", ending)
         .option("failOnDataLoss", str(fail_on_data_loss).lower())
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    return reader.load()
 
 
 def envelope_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:

@@ -158,3 +158,22 @@ def test_preview_returns_at_most_n_table_rows(spark):
     df = spark.range(3).withColumnRenamed("id", "x")
     assert reports.preview(df, 5).count() == 3
     assert reports.preview(spark.range(100), 5).count() == 5
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_duplicate_files_exact_content_and_original_choice(spark, broadcast_rows):
+    from gaugeflow.operators.lines import duplicate_file_deliveries
+
+    t1, t2 = T0, T0 + dt.timedelta(hours=1)
+    files = {
+        "b/orig.jsonl": (t1, ["x", "y", "z"]),
+        "a/tie.jsonl": (t1, ["x", "y", "z"]),  # same time as orig: the smaller path is the original
+        "c/copy-redelivered.jsonl": (t2, ["x", "y", "z"]),
+        "d/reordered.jsonl": (t2, ["y", "x", "z"]),
+        "e/prefix.jsonl": (t2, ["x", "y"]),
+        "f/single.jsonl": (t2, ["q"]),
+    }
+    rows = [(p, i + 1, line, t) for p, (t, lines) in files.items() for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_path string, line_number int, line string, file_modified timestamp")
+    got = {(r.file_path, r.original_path, r.lines) for r in duplicate_file_deliveries(df, broadcast_rows).collect()}
+    assert got == {("b/orig.jsonl", "a/tie.jsonl", 3), ("c/copy-redelivered.jsonl", "a/tie.jsonl", 3)}
