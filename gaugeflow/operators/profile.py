@@ -121,7 +121,10 @@ def unexpected_payload_fields(messages: DataFrame, expected: Iterable[str] = REA
     fields = F.from_json(text, "map<string,string>", {"mode": "PERMISSIVE"})
     # A body that is not one object parses to null and explodes to no rows, so
     # no separate null test (which Catalyst would turn into a second parse).
-    objects = messages.where(F.is_valid_utf8(text)).select(fields.alias("fields"))
+    # Spark's JSON reader stops after the first value, so text after the
+    # object is ruled out by its shape: the body must end where it closes.
+    one_object = F.is_valid_utf8(text) & text.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
+    objects = messages.where(one_object).select(fields.alias("fields"))
     unexpected = F.filter(F.array_distinct(F.map_keys("fields")), lambda k: ~k.isin(*list(expected)))
     marked = objects.select(F.explode(F.concat(F.array(F.lit(None).cast("string")), unexpected)).alias("field_name"))
     counts = marked.groupBy("field_name").agg(F.count(F.lit(1)).alias("messages"))

@@ -125,6 +125,21 @@ def silent_periods(
     )
 
 
+def daily_volume(silver: DataFrame) -> DataFrame:
+    """Messages and readings types per device and UTC day of send time, one row per position.
+
+    Shows which devices carry the load and how it moves from day to day; the
+    day is cut from epoch seconds, so it does not depend on the session zone.
+    """
+    rows = first_copies(silver, ["device_id", "type", "kafka_timestamp"])
+    day = F.timestamp_seconds(floor_div("_s", 86400) * 86400)
+    return (
+        rows.withColumn("_s", F.unix_seconds("kafka_timestamp"))
+        .groupBy("device_id", day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("type").alias("types"))
+    )
+
+
 LATEST_ORDER = ("event_time", "kafka_timestamp", "partition", "offset")
 
 

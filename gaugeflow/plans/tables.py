@@ -262,6 +262,20 @@ def duplicate_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw readings the landed lines yield, with their file and line."""
+    """The raw readings the landed lines yield, with their file, line and landing time.
+
+    Traces any Bronze row back to the file and line it came from.
+    """
     return lines.line_readings(_t(spark, folder, "landed_lines"))
 
+
+def rejection_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected topic records per partition and first failed check."""
+    rejected = messages.rejected_messages(_t(spark, folder, "sensor_messages"))
+    return rejected.groupBy("topic", "partition", "reason").count().withColumnRenamed("count", "messages")
+
+
+def device_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per device and UTC day of send time in Silver, replays counted once."""
+    return timeseries.daily_volume(_t(spark, folder, "silver_readings"))
+

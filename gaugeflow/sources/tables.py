@@ -106,3 +106,22 @@ def compact_table(
     files = max(1, math.ceil(table_bytes(spark, path) / target_file_bytes))
     read_table(spark, path, fmt).coalesce(files).write.format(fmt).mode("errorifexists").save(target)
     return target
+
+
+def write_keyed(df: DataFrame, path: str, keys: tuple[str, ...], fmt: str = DEFAULT_FORMAT) -> None:
+    """Write ``df`` as a table keyed by ``keys``; running it again adds no rows.
+
+    On Delta, rows whose key is already present are left alone (``MERGE``
+    inserting only unmatched keys), so reruns and overlapping inputs are
+    idempotent. Other formats are replaced as a whole on every run.
+    """
+    if fmt == "delta":
+        from delta.tables import DeltaTable
+
+        spark = df.sparkSession
+        if not DeltaTable.isDeltaTable(spark, path):
+            df.limit(0).write.format("delta").save(path)
+        cond = " AND ".join(f"t.`{k}` = s.`{k}`" for k in keys)
+        DeltaTable.forPath(spark, path).alias("t").merge(df.alias("s"), cond).whenNotMatchedInsertAll().execute()
+    else:
+        df.write.format(fmt).mode("overwrite").save(path)

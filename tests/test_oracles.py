@@ -41,6 +41,8 @@ EXACT = [
     (plans.unexpected_payload_fields, "unexpected_payload_fields"),
     (plans.duplicate_file_deliveries, "duplicate_file_deliveries"),
     (plans.file_ingest_counts, "file_ingest_counts"),
+    (plans.landed_readings, "landed_readings"),
+    (plans.device_daily_volume, "device_daily_volume"),
 ]
 
 
@@ -82,6 +84,7 @@ MESSAGE_QUERIES = [
     (plans.silver_projection, "silver_projection"),
     (plans.rejected_messages, "rejected_messages"),
     (plans.cleaning_funnel_counts, "cleaning_funnel_counts"),
+    (plans.rejection_reason_counts, "rejection_reason_counts"),
 ]
 
 

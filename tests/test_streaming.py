@@ -132,7 +132,10 @@ def test_latest_state_survives_a_restart_and_equals_the_batch_rule(spark, scratc
     staged, table, ck = (os.path.join(scratch, d) for d in ("arrivals", "state", "ck"))
     half = silver.agg(F.percentile_approx(F.unix_micros("ingest_time"), 0.5).alias("m")).first().m
     silver.where(F.unix_micros("ingest_time") <= half).write.parquet(os.path.join(staged, "step=1"))
-    stream = lambda: spark.readStream.schema(silver.schema).option("recursiveFileLookup", "true").parquet(staged)
+
+    def stream():
+        return spark.readStream.schema(silver.schema).option("recursiveFileLookup", "true").parquet(staged)
+
     run_to_end(maintain_latest_state(stream(), table, ck, FMT, BOUNDED))
     silver.where(F.unix_micros("ingest_time") > half).write.parquet(os.path.join(staged, "step=2"))
     run_to_end(maintain_latest_state(stream(), table, ck, FMT, BOUNDED))
@@ -161,3 +164,17 @@ def test_stream_sources_have_fixed_schemas(spark, scratch):
     _land(land, "date=2026-09-01/gw-001/a.jsonl", [_reading(1)])
     assert json_stream(spark, land).schema == READING_SCHEMA
     assert readings(spark, [valid()]).schema == READING_SCHEMA
+
+
+def test_deduplicated_silver_rewrite_is_idempotent(spark, scratch, sf001):
+    from gaugeflow.operators.positions import first_copies
+    from gaugeflow.rules import POSITION_COLUMNS
+    from gaugeflow.sources.tables import write_keyed
+
+    silver = spark.read.parquet(f"{sf001}/silver_readings.parquet")
+    target = os.path.join(scratch, "silver-dedup")
+    write_keyed(first_copies(silver), target, POSITION_COLUMNS, FMT)
+    write_keyed(first_copies(silver), target, POSITION_COLUMNS, FMT)
+    out = read_table(spark, target, FMT)
+    assert out.count() == silver.select(*POSITION_COLUMNS).distinct().count()
+    assert out.groupBy(*POSITION_COLUMNS).count().where("count > 1").count() == 0
