@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.functions.times import event_time, iso_utc
 from gaugeflow.operators import cleaning, lines, messages, positions, profile, reports, timeseries
 from gaugeflow.rules import DEFAULT_TOPIC
-from gaugeflow.sources.tables import read_named, read_table, write_new_table
+from gaugeflow.sources.tables import read_named, read_table, with_min_parallelism, write_new_table
 from gaugeflow.streaming.workspace import fresh_location
 
 # The fixed ingest clock used where a query's contract names one.
@@ -26,6 +26,11 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_named(spark, folder, name)
 
 
+def _parsed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table whose rows are parsed as JSON: spread over every core first when it has few splits."""
+    return with_min_parallelism(read_named(spark, folder, name))
+
+
 # Message decoding and parsing ------------------------------------------------
 
 
@@ -36,32 +41,32 @@ def envelope_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's position and its body parsed into a reading struct."""
-    return messages.parsed_readings(_t(spark, folder, "sensor_messages"))
+    return messages.parsed_readings(_parsed(spark, folder, "sensor_messages"))
 
 
 def payload_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded lineage columns followed by the seven parsed reading fields, one parse per body."""
-    return messages.payload_columns(_t(spark, folder, "sensor_messages"))
+    return messages.payload_columns(_parsed(spark, folder, "sensor_messages"))
 
 
 def silver_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Every record as Silver's fourteen columns (fixed ingest clock), nothing filtered."""
-    return messages.messages_to_silver_rows(_t(spark, folder, "sensor_messages"), clock=FIXED_CLOCK)
+    return messages.messages_to_silver_rows(_parsed(spark, folder, "sensor_messages"), clock=FIXED_CLOCK)
 
 
 def clean_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Topic records to valid Silver rows, stamped with the run's current time."""
-    return messages.clean_messages(_t(spark, folder, "sensor_messages"))
+    return messages.clean_messages(_parsed(spark, folder, "sensor_messages"))
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Records that Silver validation drops, each with the first check it failed."""
-    return messages.rejected_messages(_t(spark, folder, "sensor_messages"))
+    return messages.rejected_messages(_parsed(spark, folder, "sensor_messages"))
 
 
 def cleaning_funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many records survive each validation stage."""
-    return messages.funnel_counts(_t(spark, folder, "sensor_messages"))
+    return messages.funnel_counts(_parsed(spark, folder, "sensor_messages"))
 
 
 def silver_backfill_from_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +77,7 @@ def silver_backfill_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     All rows share the run's single ingest time.
     """
     target = fresh_location(spark, "silver-backfill")
-    write_new_table(messages.clean_messages(_t(spark, folder, "sensor_messages")), target, "parquet")
+    write_new_table(messages.clean_messages(_parsed(spark, folder, "sensor_messages")), target, "parquet")
     return read_table(spark, target, "parquet")
 
 
@@ -200,7 +205,7 @@ def partition_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def unexpected_payload_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level body fields outside the reading schema, by message count and share."""
-    return profile.unexpected_payload_fields(_t(spark, folder, "sensor_messages"))
+    return profile.unexpected_payload_fields(_parsed(spark, folder, "sensor_messages"))
 
 
 def bronze_repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +258,7 @@ def device_latest_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: lines, readings read and readings kept."""
-    return lines.file_ingest_counts(_t(spark, folder, "landed_lines"))
+    return lines.file_ingest_counts(_parsed(spark, folder, "landed_lines"))
 
 
 def duplicate_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,12 +271,12 @@ def landed_readings(spark: SparkSession, folder: str) -> DataFrame:
 
     Traces any Bronze row back to the file and line it came from.
     """
-    return lines.line_readings(_t(spark, folder, "landed_lines"))
+    return lines.line_readings(_parsed(spark, folder, "landed_lines"))
 
 
 def rejection_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected topic records per partition and first failed check."""
-    rejected = messages.rejected_messages(_t(spark, folder, "sensor_messages"))
+    rejected = messages.rejected_messages(_parsed(spark, folder, "sensor_messages"))
     return rejected.groupBy("topic", "partition", "reason").count().withColumnRenamed("count", "messages")
 
 
