@@ -26,20 +26,25 @@ def _not_nan(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 
-def hourly_device_stats(silver: DataFrame) -> DataFrame:
-    """Count, min, max and mean value per device, type and UTC hour of event time.
+HOURLY_COLUMNS = ("device_id", "type", "event_time", "value")
+HOURLY_KEYS = ("device_id", "type", "window_start")
+
 
-    Hours are aligned to the epoch, so they do not depend on the session time
-    zone. NaN values are counted but left out of min, max and mean.
+def hourly_partials(rows: DataFrame) -> DataFrame:
+    """Mergeable hourly aggregates of rows that are already one per position.
+
+    Besides count, min and max it keeps the sum and the number of non-NaN
+    values, so two partials of one window combine into the partial of their
+    union; ``hourly_from_partials`` turns them into the reported columns.
     """
-    rows = first_copies(silver, ["device_id", "type", "event_time", "value"])
     return (
         rows.groupBy("device_id", "type", F.window("event_time", "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.min(_not_nan("value")).alias("min_value"),
             F.max(_not_nan("value")).alias("max_value"),
-            F.avg(_not_nan("value")).alias("avg_value"),
+            F.sum(_not_nan("value")).alias("value_sum"),
+            F.count(_not_nan("value")).alias("values"),
         )
         .select(
             "device_id",
@@ -49,11 +54,27 @@ def hourly_device_stats(silver: DataFrame) -> DataFrame:
             "readings",
             "min_value",
             "max_value",
-            "avg_value",
+            "value_sum",
+            "values",
         )
     )
 
 
+def hourly_from_partials(partials: DataFrame) -> DataFrame:
+    avg = F.when(F.col("values") > 0, F.col("value_sum") / F.col("values"))
+    return partials.select(*HOURLY_KEYS, "window_end", "readings", "min_value", "max_value", avg.alias("avg_value"))
+
+
+def hourly_device_stats(silver: DataFrame) -> DataFrame:
+    """Count, min, max and mean value per device, type and UTC hour of event time.
+
+    Replayed copies count once. Hours are aligned to the epoch, so they do
+    not depend on the session time zone. NaN values are counted but left out
+    of min, max and mean.
+    """
+    return hourly_from_partials(hourly_partials(first_copies(silver, list(HOURLY_COLUMNS))))
+
+
 def ingest_lag_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per type, the exact reading count and the 50th, 90th and 99th percentile of ingest lag.
 

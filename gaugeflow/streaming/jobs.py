@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +28,7 @@ from gaugeflow.operators.cleaning import clean_readings, rejected_readings
 from gaugeflow.operators.messages import clean_messages, rejected_messages
 from gaugeflow.rules import DEFAULT_RULES, SensorRules
 from gaugeflow.sources.files import json_stream
-from gaugeflow.sources.tables import DEFAULT_FORMAT, append_to_table, trigger_kwargs
+from gaugeflow.sources.tables import DEFAULT_FORMAT, append_to_table, read_table, trigger_kwargs
 
 BOUNDED = {"availableNow": True}
 
@@ -186,9 +187,10 @@ def maintain_latest_state(
             spark = batch.sparkSession
             if not DeltaTable.isDeltaTable(spark, table):
                 rows.limit(0).write.format("delta").save(table)
-            # The stored row loses only to a strictly later reading.
-            order = ", ".join(LATEST_ORDER[:2])
-            newer = f"struct(s.{order.replace(', ', ', s.')}) > struct(t.{order.replace(', ', ', t.')})"
+            # The state store's row for a key only ever moves forward in the
+            # full order; the table keeps event and send time, so a stored row
+            # is replaced by one that is not earlier in those two.
+            newer = "struct(s.event_time, s.kafka_timestamp) >= struct(t.event_time, t.kafka_timestamp)"
             (
                 DeltaTable.forPath(spark, table)
                 .alias("t")
@@ -211,3 +213,87 @@ def maintain_latest_state(
     if kwargs:
         writer = writer.trigger(**kwargs)
     return writer.start()
+
+
+def maintain_hourly_stats(
+    silver: DataFrame,
+    positions: str,
+    table: str,
+    checkpoint: str,
+    fmt: str = DEFAULT_FORMAT,
+    trigger: Mapping[str, object] | None = None,
+) -> StreamingQuery:
+    """Keep per-device, per-type hourly statistics current as Silver rows stream in.
+
+    No watermark: a late reading updates its window, however old. Replayed
+    copies must count once, so every micro-batch is reduced to one row per
+    message position and compared with the ``positions`` table of positions
+    already counted; only the batch's own offset range of each topic
+    partition is read from it, so the work follows the batch, not the table.
+    New positions are recorded, keyed by batch id so a replayed batch
+    replaces its own record. On Delta their mergeable partials (count, min,
+    max, sum, non-NaN count) are merged into ``table``; a Parquet table cannot
+    be updated in place and is rewritten from the positions table instead.
+    ``table`` keeps the partial columns; ``hourly_from_partials`` reports.
+    """
+    from gaugeflow.operators.positions import first_copies
+    from gaugeflow.operators.timeseries import HOURLY_COLUMNS, HOURLY_KEYS, hourly_partials
+    from gaugeflow.rules import POSITION_COLUMNS
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        firsts = first_copies(batch, [*POSITION_COLUMNS, "ingest_time", *HOURLY_COLUMNS]).persist()
+        try:
+            new = firsts
+            ranges = firsts.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+            bounds = ranges.collect()  # one row per topic partition in this batch
+            if bounds and _exists(spark, positions, fmt):
+                earlier = read_table(spark, positions, fmt)
+                if fmt != "delta":
+                    earlier = earlier.where(F.col("batch_id") != batch_id)
+                in_range = None
+                for b in bounds:
+                    cond = (F.col("topic") == b.topic) & (F.col("partition") == b.partition) & F.col("offset").between(b.lo, b.hi)
+                    in_range = cond if in_range is None else in_range | cond
+                seen = earlier.where(in_range).select(*POSITION_COLUMNS)
+                new = firsts.join(seen, list(POSITION_COLUMNS), "left_anti")
+            new = new.persist()
+            _write_batch(new, positions, fmt, batch_id, f"{checkpoint}#positions")
+            if fmt == "delta":
+                _merge_hourly(spark, hourly_partials(new), table, HOURLY_KEYS)
+            else:
+                counted = read_table(spark, positions, fmt).drop("batch_id")
+                hourly_partials(counted).write.format(fmt).mode("overwrite").save(table)
+            new.unpersist()
+        finally:
+            firsts.unpersist()
+
+    writer = silver.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    kwargs = trigger_kwargs(trigger)
+    if kwargs:
+        writer = writer.trigger(**kwargs)
+    return writer.start()
+
+
+def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
+    try:
+        read_table(spark, path, fmt).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def _merge_hourly(spark: SparkSession, partials: DataFrame, table: str, keys: tuple[str, ...]) -> None:
+    from delta.tables import DeltaTable
+
+    if not DeltaTable.isDeltaTable(spark, table):
+        partials.limit(0).write.format("delta").save(table)
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    combined = {
+        "readings": "t.readings + s.readings",
+        "min_value": "CASE WHEN t.min_value IS NULL THEN s.min_value WHEN s.min_value IS NULL THEN t.min_value ELSE least(t.min_value, s.min_value) END",
+        "max_value": "CASE WHEN t.max_value IS NULL THEN s.max_value WHEN s.max_value IS NULL THEN t.max_value ELSE greatest(t.max_value, s.max_value) END",
+        "value_sum": "CASE WHEN t.value_sum IS NULL THEN s.value_sum WHEN s.value_sum IS NULL THEN t.value_sum ELSE t.value_sum + s.value_sum END",
+        "values": "t.values + s.values",
+    }
+    DeltaTable.forPath(spark, table).alias("t").merge(partials.alias("s"), on).whenMatchedUpdate(set=combined).whenNotMatchedInsertAll().execute()
