@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.functions.times import ClockLike
-from gaugeflow.operators.cleaning import clean_readings, rejected_readings
+from gaugeflow.operators.cleaning import clean_readings, rejected_readings, self_check
 from gaugeflow.operators.messages import clean_messages, rejected_messages
 from gaugeflow.rules import DEFAULT_RULES, SensorRules
 from gaugeflow.sources.files import json_stream
@@ -48,8 +48,10 @@ def ingest_files(
     """Stream every landed file under ``source`` once into the Bronze table at ``table``.
 
     ``trigger=None`` runs until stopped; ``BOUNDED`` reads what is present and
-    stops. Invalid readings are dropped, or written to ``quarantine``.
+    stops. Invalid readings are dropped, or written to ``quarantine``. The
+    rules pass ``self_check`` before the query starts.
     """
+    self_check(spark, rules)
     raw = json_stream(spark, source, rules.schema, max_files_per_trigger=max_files_per_trigger)
     if quarantine is None:
         return append_to_table(clean_readings(raw, rules, clock), table, checkpoint, fmt, trigger)
@@ -78,8 +80,9 @@ def ingest_messages(
     """Stream topic envelopes into the Silver table, keeping each message's lineage.
 
     ``envelopes`` is a streaming frame with the Kafka source's columns (see
-    ``sources.topic.topic_stream``).
+    ``sources.topic.topic_stream``). The rules pass ``self_check`` first.
     """
+    self_check(envelopes.sparkSession, rules)
     if quarantine is None:
         return append_to_table(clean_messages(envelopes, rules, clock), table, checkpoint, fmt, trigger)
     return _split_sink(

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.cleaning import clean_readings, rejected_readings, require, within_ranges
+from gaugeflow.operators.cleaning import clean_readings, rejected_readings, require, self_check, within_ranges
 from gaugeflow.rules import BRONZE_COLUMNS, DEFAULT_RULES
 from tests.rows import FIXED, readings, valid
 
@@ -122,3 +122,9 @@ def test_rules_are_parameters(spark):
     strict = DEFAULT_RULES.with_ranges({"co2": (0.0, 1000.0)})
     rows = [valid(kind="co2", value=1500.0), valid(kind="temperature", value=500.0)]
     assert clean_readings(readings(spark, rows), strict).count() == 1
+
+
+def test_self_check_passes_and_catches_broken_rules(spark):
+    self_check(spark)
+    with pytest.raises(RuntimeError):
+        self_check(spark, DEFAULT_RULES.with_ranges({}))
