@@ -48,8 +48,8 @@ SELECT device_id, building, floor, type, value, unit, event_time, TIMESTAMPTZ '2
        topic, "partition", "offset", kafka_timestamp, kafka_key, raw_json
 FROM timed
 WHERE device_id IS NOT NULL AND building IS NOT NULL AND type IS NOT NULL AND value IS NOT NULL AND event_time IS NOT NULL AND CASE type
-           WHEN 'temperature' THEN COALESCE(NOT isnan(value) AND value >= -40 AND value <= 120, FALSE)
-           WHEN 'humidity' THEN COALESCE(NOT isnan(value) AND value >= 0 AND value <= 100, FALSE)
-           WHEN 'co2' THEN COALESCE(NOT isnan(value) AND value >= 0 AND value <= 10000, FALSE)
+           WHEN 'temperature' THEN COALESCE(NOT (isnan(value) OR CAST(value AS VARCHAR) ILIKE '%nan') AND value >= -40 AND value <= 120, FALSE)
+           WHEN 'humidity' THEN COALESCE(NOT (isnan(value) OR CAST(value AS VARCHAR) ILIKE '%nan') AND value >= 0 AND value <= 100, FALSE)
+           WHEN 'co2' THEN COALESCE(NOT (isnan(value) OR CAST(value AS VARCHAR) ILIKE '%nan') AND value >= 0 AND value <= 10000, FALSE)
            ELSE TRUE
        END

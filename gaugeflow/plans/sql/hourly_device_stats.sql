@@ -12,8 +12,8 @@ hours AS (
 )
 SELECT device_id, type, window_start, window_start + INTERVAL 1 HOUR AS window_end,
        count(*) AS readings,
-       min(value) FILTER (WHERE NOT isnan(value)) AS min_value,
-       max(value) FILTER (WHERE NOT isnan(value)) AS max_value,
-       avg(value) FILTER (WHERE NOT isnan(value)) AS avg_value
+       min(value) FILTER (WHERE NOT (isnan(value) OR CAST(value AS VARCHAR) ILIKE '%nan')) AS min_value,
+       max(value) FILTER (WHERE NOT (isnan(value) OR CAST(value AS VARCHAR) ILIKE '%nan')) AS max_value,
+       avg(value) FILTER (WHERE NOT (isnan(value) OR CAST(value AS VARCHAR) ILIKE '%nan')) AS avg_value
 FROM hours
 GROUP BY device_id, type, window_start

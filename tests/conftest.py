@@ -42,9 +42,9 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session", params=["sf0.001", "sf0.01", "odd"])
 def tables(request) -> str:
-    """The sf0.01 tables, and the small copy with nulls, repeated rows and repeated keys."""
+    """Two scales of the tables, and the small copy with nulls, repeated rows and repeated keys."""
     folder = os.path.join(data_root(), request.param)
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} is missing")
