@@ -8,13 +8,9 @@ from pyspark.sql.types import StructType
 from gaugeflow.rules import READING_SCHEMA
 
 
-def _json_options(path_glob: str | None) -> dict[str, str]:
-    # Landing folders nest files under date=.../gw-.../; reading them
-    # recursively, without partition inference, keeps the schema fixed.
-    opts = {"mode": "PERMISSIVE", "recursiveFileLookup": "true"}
-    if path_glob:
-        opts["pathGlobFilter"] = path_glob
-    return opts
+# Landing folders nest files under date=.../gw-.../; reading them
+# recursively, without partition inference, keeps the schema fixed.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "recursiveFileLookup": "true"}
 
 
 def json_stream(
@@ -22,7 +18,6 @@ def json_stream(
     path: str,
     schema: StructType = READING_SCHEMA,
     max_files_per_trigger: int | None = None,
-    path_glob: str | None = None,
     max_file_age: str | None = None,
 ) -> DataFrame:
     """Read each JSON-lines file under ``path`` once, as a stream, with a fixed schema.
@@ -31,9 +26,11 @@ def json_stream(
     nulls, an array of objects gives one row per element and blank lines give
     none. Which files were read is recorded in the sink's checkpoint, so a
     restarted query reads only files it has not seen; a file rewritten under
-    a name already read is not read again. Files are taken oldest first.
+    a name already read is not read again. Files are taken oldest first;
+    ``max_file_age`` widens Spark's window (7 days behind the newest file) for
+    files that land with old modification times.
     """
-    reader = spark.readStream.schema(schema).options(**_json_options(path_glob))
+    reader = spark.readStream.schema(schema).options(**JSON_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if max_file_age:
@@ -41,6 +38,6 @@ def json_stream(
     return reader.json(path)
 
 
-def json_batch(spark: SparkSession, path: str, schema: StructType = READING_SCHEMA, path_glob: str | None = None) -> DataFrame:
+def json_batch(spark: SparkSession, path: str, schema: StructType = READING_SCHEMA) -> DataFrame:
     """The same reading rules as ``json_stream``, over what the folder holds now."""
-    return spark.read.schema(schema).options(**_json_options(path_glob)).json(path)
+    return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
