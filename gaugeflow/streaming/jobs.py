@@ -231,13 +231,15 @@ def maintain_hourly_stats(
     No watermark: a late reading updates its window, however old. Replayed
     copies must count once, so every micro-batch is reduced to one row per
     message position and compared with the ``positions`` table of positions
-    already counted; only the batch's own offset range of each topic
-    partition is read from it, so the work follows the batch, not the table.
-    New positions are recorded, keyed by batch id so a replayed batch
-    replaces its own record. On Delta their mergeable partials (count, min,
-    max, sum, non-NaN count) are merged into ``table``; a Parquet table cannot
-    be updated in place and is rewritten from the positions table instead.
-    ``table`` keeps the partial columns; ``hourly_from_partials`` reports.
+    counted by earlier batches; only the batch's own offset range of each
+    topic partition is read from it, so the work follows the batch, not the
+    table. New positions are recorded with their batch id, and a replayed
+    batch excludes its own earlier record, so it finds the same new positions
+    again. The windows they touch are then recomputed from the positions
+    table: on Delta those rows are replaced with ``MERGE``; a Parquet table
+    cannot be updated in place and is rewritten whole. Every step can be
+    repeated without changing the result. ``table`` keeps mergeable partial
+    columns; ``operators.timeseries.hourly_from_partials`` reports from them.
     """
     from gaugeflow.operators.positions import first_copies
     from gaugeflow.operators.timeseries import HOURLY_COLUMNS, HOURLY_KEYS, hourly_partials
@@ -245,29 +247,35 @@ def maintain_hourly_stats(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = first_copies(batch, [*POSITION_COLUMNS, "ingest_time", *HOURLY_COLUMNS]).persist()
+        firsts = (
+            first_copies(batch, [*POSITION_COLUMNS, "ingest_time", *HOURLY_COLUMNS])
+            .withColumn("window_start", F.window("event_time", "1 hour").getField("start"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .persist()
+        )
         try:
             new = firsts
             ranges = firsts.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
             bounds = ranges.collect()  # one row per topic partition in this batch
             if bounds and _exists(spark, positions, fmt):
-                earlier = read_table(spark, positions, fmt)
-                if fmt != "delta":
-                    earlier = earlier.where(F.col("batch_id") != batch_id)
                 in_range = None
                 for b in bounds:
                     cond = (F.col("topic") == b.topic) & (F.col("partition") == b.partition) & F.col("offset").between(b.lo, b.hi)
                     in_range = cond if in_range is None else in_range | cond
-                seen = earlier.where(in_range).select(*POSITION_COLUMNS)
-                new = firsts.join(seen, list(POSITION_COLUMNS), "left_anti")
+                earlier = read_table(spark, positions, fmt).where((F.col("batch_id") != batch_id) & in_range)
+                new = firsts.join(earlier.select(*POSITION_COLUMNS), list(POSITION_COLUMNS), "left_anti")
             new = new.persist()
-            _write_batch(new, positions, fmt, batch_id, f"{checkpoint}#positions")
-            if fmt == "delta":
-                _merge_hourly(spark, hourly_partials(new), table, HOURLY_KEYS)
-            else:
-                counted = read_table(spark, positions, fmt).drop("batch_id")
-                hourly_partials(counted).write.format(fmt).mode("overwrite").save(table)
-            new.unpersist()
+            try:
+                _write_batch(new if fmt == "delta" else new.drop("batch_id"), positions, fmt, batch_id, f"{checkpoint}#positions")
+                counted = read_table(spark, positions, fmt)
+                if fmt == "delta":
+                    touched = new.select(*HOURLY_KEYS).distinct()
+                    fresh = hourly_partials(counted.join(touched, list(HOURLY_KEYS), "left_semi"))
+                    _replace_rows(spark, fresh, table, HOURLY_KEYS)
+                else:
+                    hourly_partials(counted).write.format(fmt).mode("overwrite").save(table)
+            finally:
+                new.unpersist()
         finally:
             firsts.unpersist()
 
@@ -286,17 +294,11 @@ def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
         return False
 
 
-def _merge_hourly(spark: SparkSession, partials: DataFrame, table: str, keys: tuple[str, ...]) -> None:
+def _replace_rows(spark: SparkSession, rows: DataFrame, table: str, keys: tuple[str, ...]) -> None:
+    """Upsert ``rows`` into a Delta table by ``keys``, replacing matched rows whole."""
     from delta.tables import DeltaTable
 
     if not DeltaTable.isDeltaTable(spark, table):
-        partials.limit(0).write.format("delta").save(table)
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    combined = {
-        "readings": "t.readings + s.readings",
-        "min_value": "CASE WHEN t.min_value IS NULL THEN s.min_value WHEN s.min_value IS NULL THEN t.min_value ELSE least(t.min_value, s.min_value) END",
-        "max_value": "CASE WHEN t.max_value IS NULL THEN s.max_value WHEN s.max_value IS NULL THEN t.max_value ELSE greatest(t.max_value, s.max_value) END",
-        "value_sum": "CASE WHEN t.value_sum IS NULL THEN s.value_sum WHEN s.value_sum IS NULL THEN t.value_sum ELSE t.value_sum + s.value_sum END",
-        "values": "t.values + s.values",
-    }
-    DeltaTable.forPath(spark, table).alias("t").merge(partials.alias("s"), on).whenMatchedUpdate(set=combined).whenNotMatchedInsertAll().execute()
+        rows.limit(0).write.format("delta").save(table)
+    on = " AND ".join(f"t.`{k}` = s.`{k}`" for k in keys)
+    DeltaTable.forPath(spark, table).alias("t").merge(rows.alias("s"), on).whenMatchedUpdateAll().whenNotMatchedInsertAll().execute()

@@ -202,3 +202,24 @@ def test_hourly_stats_stream_counts_replays_once_and_takes_late_readings(spark,
     want = hourly_device_stats(silver.unionByName(replay))
     assert _rows(got) == _rows(want)
     assert _rows(want) == _rows(hourly_device_stats(silver))
+
+
+def test_hourly_stats_replayed_batch_counts_once(spark, scratch, sf001):
+    from gaugeflow.operators.timeseries import hourly_device_stats, hourly_from_partials
+    from gaugeflow.streaming.jobs import maintain_hourly_stats
+
+    silver = spark.read.parquet(f"{sf001}/silver_readings.parquet")
+    staged, positions, table, ck = (os.path.join(scratch, d) for d in ("arrivals", "positions", "hourly", "ck"))
+    silver.write.option("maxRecordsPerFile", 1000).parquet(staged)
+
+    def run():
+        stream = spark.readStream.schema(silver.schema).option("maxFilesPerTrigger", "1").parquet(staged)
+        run_to_end(maintain_hourly_stats(stream, positions, table, ck, FMT, BOUNDED))
+
+    run()
+    commits = os.path.join(ck, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    run()  # Spark re-runs the batch whose commit marker is gone
+    assert _rows(hourly_from_partials(read_table(spark, table, FMT))) == _rows(hourly_device_stats(silver))
