@@ -147,7 +147,7 @@ def silent_periods(
 
 
 def daily_volume(silver: DataFrame) -> DataFrame:
-    """Messages and readings types per device and UTC day of send time, one row per position.
+    """Messages and reading types per device and UTC day of send time, one row per position.
 
     Shows which devices carry the load and how it moves from day to day; the
     day is cut from epoch seconds, so it does not depend on the session zone.
