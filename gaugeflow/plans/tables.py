@@ -18,7 +18,7 @@ from gaugeflow.rules import DEFAULT_TOPIC
 from gaugeflow.sources.tables import read_named, read_table, with_min_parallelism, write_new_table
 from gaugeflow.streaming.workspace import fresh_location
 
-# The fixed ingest clock used where a query's contract names one.
+# The fixed ingest clock of the projection reports, which makes their output reproducible.
 FIXED_CLOCK = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
 
