@@ -66,6 +66,36 @@ def file_ingest_counts(lines: DataFrame, rules: SensorRules = DEFAULT_RULES) ->
     )
 
 
+def gateway_reject_rates(lines: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
+    """Per gateway and landing day (both read from the file path): files, lines, readings, kept and the rejected share.
+
+    Paths look like ``.../date=YYYY-MM-DD/gw-NNN/<file>``; a path without
+    either part reports it as null. Rolls up ``file_ingest_counts``, so the
+    lines are parsed and shuffled once and the second aggregate sees one row
+    per file.
+    """
+    files = file_ingest_counts(lines, rules)
+    day = F.regexp_extract(F.col("file_path"), r"(^|/)date=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 2)
+    gateway = F.regexp_extract(F.col("file_path"), r"(^|/)(gw-[^/]+)/", 2)
+    return (
+        files.select(
+            F.when(gateway != "", gateway).alias("gateway"),
+            F.when(day != "", day).cast("date").alias("landing_date"),
+            "lines",
+            "readings",
+            "kept",
+        )
+        .groupBy("gateway", "landing_date")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("lines").alias("lines"),
+            F.sum("readings").alias("readings"),
+            F.sum("kept").alias("kept"),
+        )
+        .withColumn("rejected_share", F.when(F.col("readings") > 0, 1 - F.col("kept") / F.col("readings")))
+    )
+
+
 def _fingerprints(lines: DataFrame) -> DataFrame:
     """Per file: line count, total length and two independent order-sensitive 64-bit digests.
 

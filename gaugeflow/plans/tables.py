@@ -261,6 +261,11 @@ def file_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     return lines.file_ingest_counts(_parsed(spark, folder, "landed_lines"))
 
 
+def gateway_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gateway and landing day: files, lines, readings, kept and the rejected share."""
+    return lines.gateway_reject_rates(_parsed(spark, folder, "landed_lines"))
+
+
 def duplicate_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files repeating an earlier file's content under another name."""
     return lines.duplicate_file_deliveries(_t(spark, folder, "landed_lines"))

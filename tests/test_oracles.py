@@ -43,6 +43,7 @@ EXACT = [
     (plans.file_ingest_counts, "file_ingest_counts"),
     (plans.landed_readings, "landed_readings"),
     (plans.device_daily_volume, "device_daily_volume"),
+    (plans.gateway_reject_rates, "gateway_reject_rates"),
 ]
 
 
