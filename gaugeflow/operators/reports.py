@@ -64,3 +64,10 @@ def listing(df: DataFrame, columns: Sequence[str] = ("device_id", "type")) -> Da
     spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_spread")
     ordered = df.select(*columns, spread).orderBy(*[F.col(c).asc() for c in columns], F.col("_spread"))
     return ordered.drop("_spread")
+
+
+def latest_rows(spark, path: str, n: int = 20, fmt: str = "delta") -> DataFrame:
+    """The ``n`` most recently ingested rows of the Silver table stored at ``path``."""
+    from gaugeflow.sources.tables import read_table
+
+    return latest_silver(read_table(spark, path, fmt), n)

@@ -187,3 +187,12 @@ def test_few_split_inputs_are_spread_and_large_ones_left_alone(spark):
     many = spark.range(100, numPartitions=8)
     assert with_min_parallelism(many, 4) is many
     assert sorted(r.id for r in with_min_parallelism(one, 4).collect()) == list(range(100))
+
+
+def test_latest_rows_reads_a_stored_table(spark, sf001):
+    from gaugeflow.operators.reports import latest_rows
+
+    rows = latest_rows(spark, f"{sf001}/silver_readings.parquet", 20, "parquet").collect()
+    assert len(rows) == 20
+    keys = [(r.ingest_time, r.topic, r.partition, r.offset) for r in rows]
+    assert keys == sorted(keys, reverse=True)
