@@ -135,5 +135,10 @@ def with_min_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame
     input redistributed round-robin; a large table already has more splits
     than cores and is returned as it is.
     """
-    want = minimum or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    try:
+        want = minimum or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the plan as it is.
+        return df
+    return df.repartition(want) if have < want else df
