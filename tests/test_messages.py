@@ -141,11 +141,15 @@ def test_encode_then_clean_equals_clean(spark, sf001):
 
 
 def test_republished_bronze_rows_clean_back_to_themselves(spark, sf001):
+    from gaugeflow.operators.cleaning import valid_reading
+
     bronze = spark.read.parquet(f"{sf001}/bronze_readings.parquet")
-    msgs = encode_messages(bronze_to_readings(bronze))
-    parsed = msgs.select(parse_payload(F.col("value").cast("string")).alias("r")).select("r.*")
-    cleaned = clean_readings(readings(spark, [tuple(r) for r in parsed.collect()]), clock=FIXED).drop("ingest_time")
-    expected = clean_readings(bronze_to_readings(bronze), clock=FIXED).drop("ingest_time")
+    msgs = encode_messages(bronze_to_readings(bronze)).select(
+        "key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.lit(FIXED).alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    cleaned = clean_messages(msgs, clock=FIXED).select(*clean_readings(bronze_to_readings(bronze)).columns).drop("ingest_time")
+    truncated = bronze.withColumn("event_time", F.timestamp_seconds(F.unix_seconds("event_time")))
+    expected = truncated.where(valid_reading()).drop("ingest_time")
     assert Counter(map(lambda r: tuple(map(_nan, r)), cleaned.collect())) == Counter(map(lambda r: tuple(map(_nan, r)), expected.collect()))
-    truncated = bronze.select(F.floor(F.unix_micros("event_time") / 1_000_000).alias("s"))
-    assert truncated.count() == bronze.count()
+    assert cleaned.count() > 0
