@@ -19,7 +19,7 @@ from gaugeflow.operators.messages import (
 from gaugeflow.operators.cleaning import clean_readings
 from gaugeflow.functions.payload import parse_payload
 from gaugeflow.rules import READING_FIELDS, READING_SCHEMA, SILVER_COLUMNS
-from tests.rows import FIXED, envelopes, readings
+from tests.rows import FIXED, envelopes
 
 GOOD = '{"timestamp":"2026-09-01T00:00:00Z","device_id":"sensor-001","building":"A","floor":2,"type":"co2","value":800,"unit":"ppm"}'
 
