@@ -161,6 +161,39 @@ def daily_volume(silver: DataFrame) -> DataFrame:
     )
 
 
+def ingest_freshness(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per stored table and UTC hour of ingest: batches, rows, newest event time and freshness.
+
+    ``freshness_s`` is the newest ingest time of the hour minus the newest
+    event time ingested in it, in seconds: it grows when an ingest stalls and
+    a catch-up batch brings old readings. Every table is one partial
+    aggregate; only the per-hour rows are combined.
+    """
+    parts = []
+    for name, df in tables.items():
+        parts.append(
+            df.groupBy(F.window("ingest_time", "1 hour").getField("start").alias("ingest_hour"))
+            .agg(
+                F.count_distinct("ingest_time").alias("batches"),
+                F.count(F.lit(1)).alias("rows"),
+                F.max("ingest_time").alias("_newest_ingest"),
+                F.max("event_time").alias("newest_event_time"),
+            )
+            .select(
+                F.lit(name).alias("table"),
+                "ingest_hour",
+                "batches",
+                "rows",
+                "newest_event_time",
+                _seconds_between("_newest_ingest", "newest_event_time").alias("freshness_s"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 LATEST_ORDER = ("event_time", "kafka_timestamp", "partition", "offset")
 
 

@@ -285,6 +285,13 @@ def rejection_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rejected.groupBy("topic", "partition", "reason").count().withColumnRenamed("count", "messages")
 
 
+def ingest_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table (bronze, silver) and ingest hour: batches, rows, newest event time and freshness."""
+    return timeseries.ingest_freshness(
+        {"bronze": _t(spark, folder, "bronze_readings"), "silver": _t(spark, folder, "silver_readings")}
+    )
+
+
 def device_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per device and UTC day of send time in Silver, replays counted once."""
     return timeseries.daily_volume(_t(spark, folder, "silver_readings"))

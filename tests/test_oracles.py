@@ -44,6 +44,7 @@ EXACT = [
     (plans.landed_readings, "landed_readings"),
     (plans.device_daily_volume, "device_daily_volume"),
     (plans.gateway_reject_rates, "gateway_reject_rates"),
+    (plans.ingest_freshness, "ingest_freshness"),
 ]
 
 
