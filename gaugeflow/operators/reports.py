@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -66,7 +66,7 @@ def listing(df: DataFrame, columns: Sequence[str] = ("device_id", "type")) -> Da
     return ordered.drop("_spread")
 
 
-def latest_rows(spark, path: str, n: int = 20, fmt: str = "delta") -> DataFrame:
+def latest_rows(spark: SparkSession, path: str, n: int = 20, fmt: str = "delta") -> DataFrame:
     """The ``n`` most recently ingested rows of the Silver table stored at ``path``."""
     from gaugeflow.sources.tables import read_table
 
