@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import ClockLike, event_time, ingest_clock
-from gaugeflow.rules import BRONZE_COLUMNS, DEFAULT_RULES, READING_FIELDS, READING_SCHEMA, SensorRules
+from gaugeflow.rules import BRONZE_COLUMNS, DEFAULT_RULES, DEFAULT_TIME_SHAPE, READING_FIELDS, READING_SCHEMA, SensorRules
 
 # Quarantine reasons, in the order the checks are applied.
 BAD_TIMESTAMP = "bad_timestamp"
@@ -118,6 +118,41 @@ def rejected_readings(df: DataFrame, rules: SensorRules = DEFAULT_RULES) -> Data
     )
 
 
+# Shapes of rejected timestamp text, tested in this order; the first match names the form.
+_DATE_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+BAD_TIMESTAMP_FORMS = (
+    ("colon_offset", f"^{_DATE_TIME}([.][0-9]+)?[+-][0-9]{{2}}:[0-9]{{2}}$"),
+    ("fractional_seconds", f"^{_DATE_TIME}[.][0-9]+(Z|[+-][0-9]{{2}}([0-9]{{2}})?)$"),
+    ("no_zone", f"^{_DATE_TIME}([.][0-9]+)?$"),
+    ("space_separator", "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"),
+)
+
+
+def bad_timestamp_forms(df: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
+    """Readings whose timestamp does not parse, counted by the form of the text.
+
+    Shows what a wider time pattern would let through: colon offsets,
+    fractional seconds, a missing zone or a space separator; text of the
+    accepted shape that still fails names an impossible date. One example
+    text (the smallest) is kept per form.
+    """
+    text = F.col("timestamp")
+    form = F.when(text.isNull(), F.lit("null")).when(F.trim(text) == "", F.lit("empty"))
+    for name, pattern in BAD_TIMESTAMP_FORMS:
+        form = form.when(text.rlike(pattern), F.lit(name))
+    form = form.when(text.rlike(DEFAULT_TIME_SHAPE), F.lit("impossible_date")).otherwise(F.lit("other"))
+    return (
+        with_event_time(df, rules)
+        .where(F.col("event_time").isNull())
+        .groupBy(form.alias("form"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count_distinct("device_id").alias("devices"),
+            F.min("timestamp").alias("example"),
+        )
+    )
+
+
 # Five made-up readings: two valid, one without a device, one humidity above
 # 100 and one with an unparseable timestamp.
 SELF_CHECK_READINGS = (

@@ -120,6 +120,11 @@ def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.rejected_readings(_t(spark, folder, "raw_readings"))
 
 
+def bad_timestamp_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw readings with an unparseable timestamp, counted by the form of the text."""
+    return cleaning.bad_timestamp_forms(_t(spark, folder, "raw_readings"))
+
+
 def iso_utc_format(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze event times rendered as whole-second UTC text."""
     bronze = _t(spark, folder, "bronze_readings")

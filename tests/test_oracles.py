@@ -45,6 +45,7 @@ EXACT = [
     (plans.device_daily_volume, "device_daily_volume"),
     (plans.gateway_reject_rates, "gateway_reject_rates"),
     (plans.ingest_freshness, "ingest_freshness"),
+    (plans.bad_timestamp_forms, "bad_timestamp_forms"),
 ]
 
 
