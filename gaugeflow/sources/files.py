@@ -19,6 +19,7 @@ def json_stream(
     schema: StructType = READING_SCHEMA,
     max_files_per_trigger: int | None = None,
     max_file_age: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Read each JSON-lines file under ``path`` once, as a stream, with a fixed schema.
 
@@ -29,12 +30,18 @@ def json_stream(
     a name already read is not read again. Files are taken oldest first;
     ``max_file_age`` widens Spark's window (7 days behind the newest file) for
     files that land with old modification times.
+
+    With ``archive_dir``, files of committed batches are moved there (their
+    relative paths kept), so the landing folder, which every micro-batch
+    lists, holds only files still to read instead of all files ever landed.
     """
     reader = spark.readStream.schema(schema).options(**JSON_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if max_file_age:
         reader = reader.option("maxFileAge", max_file_age)
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return reader.json(path)
 
 

@@ -44,15 +44,18 @@ def ingest_files(
     max_files_per_trigger: int | None = None,
     clock: ClockLike = None,
     quarantine: str | None = None,
+    archive_dir: str | None = None,
 ) -> StreamingQuery:
     """Stream every landed file under ``source`` once into the Bronze table at ``table``.
 
     ``trigger=None`` runs until stopped; ``BOUNDED`` reads what is present and
-    stops. Invalid readings are dropped, or written to ``quarantine``. The
-    rules pass ``self_check`` before the query starts.
+    stops. Invalid readings are dropped, or written to ``quarantine``. With
+    ``archive_dir``, read files are moved out of the landing folder after
+    their batch commits (see ``sources.files.json_stream``). The rules pass
+    ``self_check`` before the query starts.
     """
     self_check(spark, rules)
-    raw = json_stream(spark, source, rules.schema, max_files_per_trigger=max_files_per_trigger)
+    raw = json_stream(spark, source, rules.schema, max_files_per_trigger=max_files_per_trigger, archive_dir=archive_dir)
     if quarantine is None:
         return append_to_table(clean_readings(raw, rules, clock), table, checkpoint, fmt, trigger)
     return _split_sink(

@@ -223,3 +223,14 @@ def test_hourly_stats_replayed_batch_counts_once(spark, scratch, sf001):
         os.remove(os.path.join(commits, name))
     run()  # Spark re-runs the batch whose commit marker is gone
     assert _rows(hourly_from_partials(read_table(spark, table, FMT))) == _rows(hourly_device_stats(silver))
+
+
+def test_archived_landing_folder_keeps_only_unread_files(spark, scratch):
+    land, archive, table, ck = (os.path.join(scratch, d) for d in ("landing", "archive", "bronze", "ck"))
+    for i in range(3):
+        _land(land, f"gw-001/f{i}.jsonl", [_reading(i)])
+    run_to_end(ingest_files(spark, land, table, ck, fmt=FMT, trigger=BOUNDED, archive_dir=archive))
+    _land(land, "gw-001/f9.jsonl", [_reading(9)])
+    run_to_end(ingest_files(spark, land, table, ck, fmt=FMT, trigger=BOUNDED, archive_dir=archive))
+    assert sorted(os.listdir(os.path.join(land, "gw-001"))) == ["f9.jsonl"]
+    assert read_table(spark, table, FMT).count() == 4
