@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
@@ -18,9 +19,32 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n)
 
 
-def latest(df: DataFrame, n: int = 20, by: str = "ingest_time", ties: Sequence[Column] = ()) -> DataFrame:
-    """The ``n`` rows with the greatest ``by``, newest first; ``ties`` orders equal times."""
-    return df.orderBy(F.col(by).desc(), *ties).limit(n)
+def latest(
+    df: DataFrame,
+    n: int = 20,
+    by: str = "ingest_time",
+    ties: Sequence[Column] = (),
+    narrow: Sequence[str] | None = None,
+) -> DataFrame:
+    """The ``n`` rows with the greatest ``by``, newest first; ``ties`` orders equal times.
+
+    With ``narrow`` (the columns ``by`` and ``ties`` use), the top ``n`` is
+    first found over those columns alone, and only rows at or after its
+    oldest ``by`` are read in full. That bound is a plain filter pushed into
+    the scan, so on an append-only table, stored roughly in ``by`` order,
+    almost every file and row group is skipped. The result is the same.
+    """
+    order = [F.col(by).desc(), *ties]
+    if narrow:
+        # Instants travel as epoch microseconds: a collected timestamp is a
+        # naive local time, which is ambiguous around daylight-saving changes.
+        instant = isinstance(df.schema[by].dataType, TimestampType)
+        bound = F.unix_micros(F.min(by)) if instant else F.min(by)
+        oldest = df.select(*narrow).orderBy(*order).limit(n).agg(bound.alias("m")).first()
+        if oldest is not None and oldest["m"] is not None:
+            floor = F.timestamp_micros(F.lit(oldest["m"])) if instant else F.lit(oldest["m"])
+            df = df.where(F.col(by) >= floor)
+    return df.orderBy(*order).limit(n)
 
 
 # Total order for Bronze rows after ingest time: every column takes part, so
@@ -49,8 +73,12 @@ def latest_bronze(df: DataFrame, n: int = 20) -> DataFrame:
 
 
 def latest_silver(df: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` most recently ingested Silver rows, ties broken by position, descending."""
-    return latest(df, n, "ingest_time", silver_tie_order())
+    """The ``n`` most recently ingested Silver rows, ties broken by position, descending.
+
+    The order needs four of the fourteen columns, so the top ``n`` is found
+    over those before the wide rows (raw bodies included) are read.
+    """
+    return latest(df, n, "ingest_time", silver_tie_order(), narrow=("ingest_time", "topic", "partition", "offset"))
 
 
 def listing(df: DataFrame, columns: Sequence[str] = ("device_id", "type")) -> DataFrame:

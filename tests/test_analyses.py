@@ -196,3 +196,11 @@ def test_latest_rows_reads_a_stored_table(spark, sf001):
     assert len(rows) == 20
     keys = [(r.ingest_time, r.topic, r.partition, r.offset) for r in rows]
     assert keys == sorted(keys, reverse=True)
+
+
+def test_two_phase_latest_equals_one_phase(spark, tables):
+    silver = spark.read.parquet(f"{tables}/silver_readings.parquet")
+    one_phase = reports.latest(silver, 20, "ingest_time", reports.silver_tie_order())
+    two_phase = reports.latest_silver(silver, 20)
+    assert [tuple(r) for r in two_phase.collect()] == [tuple(r) for r in one_phase.collect()]
+    assert [tuple(r) for r in reports.latest_silver(silver, 0).collect()] == []
