@@ -11,7 +11,7 @@ from importlib import resources
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import TimestampType
 
 TABLES = ("sensor_messages", "landed_lines", "raw_readings", "bronze_readings", "silver_readings")
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -59,14 +59,10 @@ def _norm(v):
 
 def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     """Collect with instants as epoch microseconds, so no time zone takes part."""
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (TimestampType, TimestampNTZType)):
-            cols.append(F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name))
-        elif isinstance(f.dataType, StructType):
-            cols.append(F.col(f.name))
-        else:
-            cols.append(F.col(f.name))
+    cols = [
+        F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
     rows = df.select(*cols).collect()
     return list(df.columns), [tuple(r) for r in rows]
 
