@@ -217,10 +217,7 @@ def test_hourly_stats_replayed_batch_counts_once(spark, scratch, sf001):
         run_to_end(maintain_hourly_stats(stream, positions, table, ck, FMT, BOUNDED))
 
     run()
-    commits = os.path.join(ck, "commits")
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        os.remove(os.path.join(commits, name))
+    _drop_last_commit(ck)
     run()  # Spark re-runs the batch whose commit marker is gone
     assert _rows(hourly_from_partials(read_table(spark, table, FMT))) == _rows(hourly_device_stats(silver))
 
@@ -234,3 +231,35 @@ def test_archived_landing_folder_keeps_only_unread_files(spark, scratch):
     run_to_end(ingest_files(spark, land, table, ck, fmt=FMT, trigger=BOUNDED, archive_dir=archive))
     assert sorted(os.listdir(os.path.join(land, "gw-001"))) == ["f9.jsonl"]
     assert read_table(spark, table, FMT).count() == 4
+
+
+def _drop_last_commit(ck):
+    commits = os.path.join(ck, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+
+
+def test_quarantine_sink_replayed_batch_is_written_once(spark, scratch):
+    land, table, rej, ck = (os.path.join(scratch, d) for d in ("landing", "bronze", "rejected", "ck"))
+    _land(land, "a.jsonl", [_reading(1), _reading(2), _reading(3, device_id=None), "junk"])
+    run_to_end(ingest_files(spark, land, table, ck, fmt=FMT, trigger=BOUNDED, quarantine=rej))
+    _drop_last_commit(ck)
+    run_to_end(ingest_files(spark, land, table, ck, fmt=FMT, trigger=BOUNDED, quarantine=rej))
+    assert spark.read.parquet(table).count() == 2
+    assert spark.read.parquet(rej).count() == 2
+
+
+def test_latest_state_replayed_batch_changes_nothing(spark, scratch, sf001):
+    silver = spark.read.parquet(f"{sf001}/silver_readings.parquet")
+    staged, table, ck = (os.path.join(scratch, d) for d in ("arrivals", "state", "ck"))
+    silver.write.option("maxRecordsPerFile", 1000).parquet(staged)
+
+    def run():
+        stream = spark.readStream.schema(silver.schema).option("maxFilesPerTrigger", "1").parquet(staged)
+        run_to_end(maintain_latest_state(stream, table, ck, FMT, BOUNDED))
+
+    run()
+    _drop_last_commit(ck)
+    run()
+    assert _rows(read_table(spark, table, FMT)) == _rows(latest_state(silver))
