@@ -263,3 +263,22 @@ def test_latest_state_replayed_batch_changes_nothing(spark, scratch, sf001):
     _drop_last_commit(ck)
     run()
     assert _rows(read_table(spark, table, FMT)) == _rows(latest_state(silver))
+
+
+def test_stream_plans_are_narrow(spark, scratch, sf001):
+    import contextlib
+    import io
+
+    from gaugeflow.sources.topic import envelope_stream
+    from gaugeflow.streaming.jobs import ingest_messages
+
+    staged, table, ck = (os.path.join(scratch, d) for d in ("topic", "silver", "ck"))
+    spark.read.parquet(f"{sf001}/sensor_messages.parquet").write.parquet(staged)
+    query = ingest_messages(envelope_stream(spark, staged), table, ck, fmt=FMT, trigger=BOUNDED)
+    run_to_end(query)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query.explain()
+    plan = out.getvalue()
+    assert "Exchange" not in plan and "EvalPython" not in plan
+    assert plan.count("from_json") == 1
