@@ -282,3 +282,19 @@ def test_stream_plans_are_narrow(spark, scratch, sf001):
     plan = out.getvalue()
     assert "Exchange" not in plan and "EvalPython" not in plan
     assert plan.count("from_json") == 1
+
+
+def test_file_stream_plan_is_narrow_with_pushed_filters(spark, scratch):
+    import contextlib
+    import io
+
+    land, table, ck = (os.path.join(scratch, d) for d in ("landing", "bronze", "ck"))
+    _land(land, "a.jsonl", [_reading(i) for i in range(5)])
+    query = ingest_files(spark, land, table, ck, fmt=FMT, trigger=BOUNDED)
+    run_to_end(query)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query.explain()
+    plan = out.getvalue()
+    assert "Exchange" not in plan and "EvalPython" not in plan
+    assert "IsNotNull(device_id)" in plan
