@@ -1,8 +1,9 @@
-"""Each batch query against its reference SQL, over the sf0.01 tables."""
+"""Each batch query against its reference SQL over the stored tables, and the same results with ANSI mode off."""
 
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import duckdb
 import pytest
@@ -99,3 +100,23 @@ def test_message_query_matches_reference_sql(spark, utf8_messages, query, sql):
 def test_clean_messages_with_fixed_clock(spark, utf8_messages):
     env = read_named(spark, utf8_messages, "sensor_messages")
     assert_same_rows(messages.clean_messages(env, clock=FIXED_CLOCK), "clean_messages_fixed_clock", utf8_messages)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [plans.rejected_readings, plans.silver_projection, plans.file_ingest_counts, plans.partition_load, plans.iso_utc_format],
+    ids=lambda q: q.__name__,
+)
+def test_results_do_not_depend_on_ansi_mode(spark, sf001, query):
+    from tests.oracle import _norm, spark_rows
+
+    def rows():
+        return Counter(tuple(map(_norm, r)) for r in spark_rows(query(spark, sf001))[1])
+
+    with_ansi = rows()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        without_ansi = rows()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert with_ansi == without_ansi
