@@ -31,6 +31,10 @@ from gaugeflow.sources.files import json_stream
 from gaugeflow.sources.tables import DEFAULT_FORMAT, append_to_table, read_table, trigger_kwargs
 
 BOUNDED = {"availableNow": True}
+# Up to this many topic partitions per batch, the offset ranges read back from
+# the positions table are one filter pushed into the scan; beyond it they are
+# a broadcast join (one row per topic partition).
+RANGE_FILTER_LIMIT = 256
 
 
 def ingest_files(
@@ -261,11 +265,17 @@ def maintain_hourly_stats(
             ranges = firsts.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
             bounds = ranges.collect()  # one row per topic partition in this batch
             if bounds and _exists(spark, positions, fmt):
-                in_range = None
-                for b in bounds:
-                    cond = (F.col("topic") == b.topic) & (F.col("partition") == b.partition) & F.col("offset").between(b.lo, b.hi)
-                    in_range = cond if in_range is None else in_range | cond
-                earlier = read_table(spark, positions, fmt).where((F.col("batch_id") != batch_id) & in_range)
+                earlier = read_table(spark, positions, fmt).where(F.col("batch_id") != batch_id)
+                if len(bounds) <= RANGE_FILTER_LIMIT:
+                    in_range = None
+                    for b in bounds:
+                        cond = (F.col("topic") == b.topic) & (F.col("partition") == b.partition) & F.col("offset").between(b.lo, b.hi)
+                        in_range = cond if in_range is None else in_range | cond
+                    earlier = earlier.where(in_range)
+                else:
+                    r = F.broadcast(ranges.withColumnRenamed("topic", "_t").withColumnRenamed("partition", "_p"))
+                    on = (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p")) & F.col("offset").between(F.col("lo"), F.col("hi"))
+                    earlier = earlier.join(r, on, "left_semi")
                 new = firsts.join(earlier.select(*POSITION_COLUMNS), list(POSITION_COLUMNS), "left_anti")
             new = new.persist()
             try:

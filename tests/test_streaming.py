@@ -7,6 +7,7 @@ import json
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.cleaning import clean_readings
@@ -204,10 +205,15 @@ def test_hourly_stats_stream_counts_replays_once_and_takes_late_readings(spark,
     assert _rows(want) == _rows(hourly_device_stats(silver))
 
 
-def test_hourly_stats_replayed_batch_counts_once(spark, scratch, sf001):
+@pytest.mark.parametrize("range_filter_limit", [256, 0])
+def test_hourly_stats_replayed_batch_counts_once(spark, scratch, sf001, monkeypatch, range_filter_limit):
     from gaugeflow.operators.timeseries import hourly_device_stats, hourly_from_partials
+    from gaugeflow.streaming import jobs
     from gaugeflow.streaming.jobs import maintain_hourly_stats
 
+    # Both ways of reading back counted positions: pushed filter and broadcast join.
+    monkeypatch.setattr(jobs, "RANGE_FILTER_LIMIT", range_filter_limit)
+
     silver = spark.read.parquet(f"{sf001}/silver_readings.parquet")
     staged, positions, table, ck = (os.path.join(scratch, d) for d in ("arrivals", "positions", "hourly", "ck"))
     silver.write.option("maxRecordsPerFile", 1000).parquet(staged)
