@@ -145,7 +145,8 @@ def similar_texts(df: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     groups = connected_components(candidates).withColumnRenamed("component", "group")
 
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts"))
-    members = saved(source.join(groups.join(sizes, "group"), "id").withColumn("part", _block(F.col("parts"))), "members")
+    # Similar texts grow with the table, so they are never broadcast to it.
+    members = saved(source.join(groups.join(sizes, "group").hint("merge"), "id").withColumn("part", _block(F.col("parts"))), "members")
     # Block 0 meets every block, itself included.
     every = F.explode(F.when(F.col("part") == 0, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part")))
     links = saved(_compared(members.select("id", "text", "group", F.lit(0).alias("x"), every.alias("y")), n, percent), "links")
