@@ -180,20 +180,25 @@ def repeated_spans(df: DataFrame, size: int = 35, key: str = "doc_id", text: str
 
     matched = alike.select("id", "first", "passage", F.pmod(F.xxhash64("home"), F.lit(shards)).alias("shard")).groupBy("shard").applyInArrow(match, "id long, first long, end long")
 
-    windows = passages.where("windows is not null").select("id", "first", F.posexplode("windows").alias("at", "window"))
-    twice = windows.groupBy("window").count().where("count > 1")
-    counted = windows.join(twice, "window").select("id", (F.col("first") + F.col("at")).cast("long").alias("first")).withColumn("end", F.col("first") + size)
+    # Most windows around a common anchor are alike in all its places: count each such run of windows once.
+    places = passages.where("windows is not null").select("id", "first", "windows", F.xxhash64("windows").alias("run"))
+    runs = places.groupBy("run").agg(F.count("*").alias("times"), F.first("windows").alias("windows"))
+    windows = runs.select("run", "times", F.posexplode("windows").alias("at", "window"))
+    twice = windows.groupBy("window").agg(F.sum("times").alias("found")).where("found > 1").select("window")
+    # A run has fewer windows than a window has words, so those that repeat cover one span.
+    again = windows.join(twice, "window").groupBy("run").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    counted = places.join(again, "run").select("id", (F.col("first") + F.col("low")).cast("long").alias("first"), (F.col("first") + F.col("high") + size).cast("long").alias("end"))
 
     spans = matched.union(counted).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
     return spans.withColumnRenamed("id", key)
 
 
 def _joined(parts: list[dict]) -> Iterator[tuple[int, int, int, bool]]:
-    """Ranges of windows, neighbours of the same home as one."""
+    """Ranges of windows, neighbours of the same home as one; those of common anchors stay apart."""
     now = None
     for part in parts:
         first, last, home, common = part["first"], part["last"], part["home"], part["common"]
-        if now and now[1] + 1 == first and now[2:] == (home, common):
+        if now and now[1] + 1 == first and now[2:] == (home, False) and not common:
             now = (now[0], last, home, common)
         else:
             if now:
