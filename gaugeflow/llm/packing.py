@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.llm.words import saved
+
 #: Rows packed together, on average. Sequences are filled within such a group, so few stay open at its end.
 GROUP_ROWS = 20_000
 
@@ -57,7 +59,9 @@ def pack_sequences(df: DataFrame, key: str, length: str, capacities: dict[int, f
     """
     sizes = sorted(capacities)
     most, costs = sizes[-1], [capacities[c] for c in sizes]
-    rows = df.select(F.col(key).alias("key"), F.col(length).cast("long").alias("n")).where("n > 0")
+    rows = df.select(F.col(key).alias("key"), F.col(length).cast("long").alias("n"))
+    # Lengths may be costly to come by, and they are read twice.
+    rows = saved(rows, "lengths").where("n > 0")
     groups = max(1, rows.count() // GROUP_ROWS)
     key_type = rows.schema["key"].dataType.simpleString()
 
