@@ -169,7 +169,7 @@ def _merged(start: np.ndarray, end: np.ndarray, words: Words, row: int) -> list[
 
 def without_spans(text: str | None, spans: list[dict]) -> str | None:
     """The text with the spans' bytes cut out."""
-    if not spans:
+    if text is None or not spans:
         return text
     data, at, out = text.encode(), 0, []
     for span in sorted(spans, key=lambda s: s["from_byte"]):
@@ -180,11 +180,12 @@ def without_spans(text: str | None, spans: list[dict]) -> str | None:
 
 def remove_benchmark_text(df: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The texts without their benchmark passages; texts with nothing else in them go, all others stay."""
-    found = find_benchmark_text(df, benchmark, text)
+    found = find_benchmark_text(df.select(F.struct("*").alias("row"), F.col(text).alias("whole")), benchmark, "whole")
     cut = F.udf(without_spans, "string", useArrow=True)
     hit = F.size("spans") > 0
-    rest = found.withColumn(text, F.when(hit, cut(text, "spans")).otherwise(F.col(text)))
-    return rest.where(~hit | F.col(text).rlike("[^\\x00-\\x20]")).select(df.columns)
+    rest = found.select("row", hit.alias("cut"), F.when(hit, cut(F.when(hit, F.col("whole")), "spans")).otherwise(F.col("whole")).alias("left"))
+    some = F.col("left").rlike("[^\\x00-\\x20]")
+    return rest.where(~F.col("cut") | some).select(F.col("row").withField(text, F.col("left")).alias("row")).select("row.*")
 
 
 def find_benchmark_text(df: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", size: int = PHRASE_WORDS) -> DataFrame:

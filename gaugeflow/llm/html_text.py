@@ -146,13 +146,14 @@ def content_region(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Blocks of the content region in page order, joined by an empty line; empty when there is none."""
     read = list(pieces(page or ""))
-    # Words in elements that no labelled page has count as text, tags as a small cost.
+    # Words in elements that no labelled page has count as text. Where a page marks
+    # its main text itself, boilerplate between the paragraphs doesn't divide it.
     scores = []
     for p in read:
         if p.feature[0] == "<":
-            scores.append(weights.get(p.feature, -1.0))
+            scores.append(-LEAST_COST if p.main else weights.get(p.feature, -1.0))
         elif p.boilerplate:
-            scores.append(-STRONGEST * p.words)
+            scores.append(0.0 if p.main else -STRONGEST * p.words)
         else:
             scores.append((STRONGEST if p.main else weights.get(p.feature, 1.0)) * p.words)
     first, end = content_region(scores)

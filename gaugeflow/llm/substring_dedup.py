@@ -222,10 +222,9 @@ def kept_words(texts: list[str | None], spans: list) -> Iterator[tuple[int, int,
 
 def remove_repeated_text(df: DataFrame, size: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The texts without repeated passages; texts with nothing else in them go, all others stay as they are."""
-    spans = repeated_spans(df, size, key, text).withColumnRenamed(key, "_key")
-
-    joined = df.join(spans, F.col(key) == F.col("_key"), "left")
-    left = F.udf(lambda value, cut: value and next(kept_words([value], [cut]))[2].decode(), "string")
+    spans = repeated_spans(df, size, key, text)
+    rows = df.select(F.struct("*").alias("row"), F.col(key).alias(key), F.col(text).alias("whole")).join(spans, key, "left")
+    kept = F.udf(lambda value, cut: value and next(kept_words([value], [cut]))[2].decode(), "string")
     repeats = F.col("spans").isNotNull()
-    rest = joined.withColumn(text, F.when(repeats, left(F.when(repeats, F.col(text)), "spans")).otherwise(F.col(text)))
-    return rest.where(~repeats | (F.col(text) != "")).select(df.columns)
+    rest = rows.select("row", repeats.alias("cut"), F.when(repeats, kept(F.when(repeats, F.col("whole")), "spans")).otherwise(F.col("whole")).alias("left"))
+    return rest.where("not cut or left != ''").select(F.col("row").withField(text, F.col("left")).alias("row")).select("row.*")
