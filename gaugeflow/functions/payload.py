@@ -19,9 +19,16 @@ def parse_payload(column: Column | str, schema: StructType = READING_SCHEMA) ->
     Field names match exactly. A value that does not fit its field's type is
     null while the other fields keep their values; missing fields are null and
     extra fields are ignored. Null or empty text gives a null struct;
-    malformed or cut text and top-level arrays give a struct of nulls.
+    malformed or cut text, top-level arrays and anything after the object give
+    a struct of nulls.
     """
-    return F.from_json(_col(column), schema, {"mode": "PERMISSIVE"})
+    text = _col(column)
+    # Spark's JSON reader stops after the first value. Read as the only element
+    # of an array, a body with more text behind its object fails as a whole.
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), {"mode": "PERMISSIVE"})
+    nothing = F.from_json(F.lit("{}"), schema)
+    only = F.transform(F.array(elements), lambda found: F.when(F.size(found) == 1, F.coalesce(found[0], nothing)).otherwise(nothing))
+    return F.when(text != "", only[0])
 
 
 def parse_readings_array(column: Column | str, schema: StructType = READING_SCHEMA) -> Column:
@@ -48,7 +55,8 @@ def encode_key(column: Column | str = "device_id") -> Column:
 def encode_body(fields: tuple[str, ...] = READING_FIELDS) -> Column:
     """Message body: the reading's fields as compact UTF-8 JSON; null fields are omitted.
 
-    Non-finite doubles are written so that ``parse_payload`` reads them back
-    as the same value.
+    NaN and infinities are written as bare tokens like other numbers, which
+    ``parse_payload`` reads back as the same value.
     """
-    return F.to_json(F.struct(*[F.col(f) for f in fields])).cast("binary")
+    text = F.to_json(F.struct(*[F.col(f) for f in fields]))
+    return F.regexp_replace(text, '"value":"(NaN|-?Infinity)"', '"value":$1').cast("binary")

@@ -58,10 +58,10 @@ def iso_utc(column: Column | str) -> Column:
     """Render an instant as ``yyyy-MM-dd'T'HH:mm:ssZ`` in UTC, sub-seconds dropped.
 
     The whole seconds since the epoch are added to a zone-less epoch, which
-    gives the UTC wall clock as ``timestamp_ntz``; formatting that value never
+    gives the UTC wall clock as ``timestamp_ntz``; the text of that value never
     consults the session time zone, so daylight-saving changes cannot shift it.
     """
     seconds = F.unix_seconds(_col(column))
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     wall_clock = F.timestamp_add("SECOND", seconds, epoch)
-    return F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return F.concat(F.translate(wall_clock.cast("string"), " ", "T"), F.lit("Z"))

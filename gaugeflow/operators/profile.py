@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.rules import DEFAULT_RANGES, READING_FIELDS
+from gaugeflow.streaming.workspace import fresh_location
 
 
 def _not_nan(c: str) -> Column:
@@ -113,24 +114,26 @@ def unexpected_payload_fields(messages: DataFrame, expected: Iterable[str] = REA
     Only bodies that are valid UTF-8 and parse as one JSON object are
     examined (NaN and Infinity tokens allowed). Each examined object also
     yields one null-named marker row, so a single aggregation counts both the
-    names and the objects; the share's denominator is read back from that
-    aggregate as a scalar subquery, which reuses its shuffle instead of
-    parsing the bodies again.
+    names and the objects. The counts are written to the checkpoint folder, from
+    which the share's denominator is read back.
     """
     text = F.col("value").cast("string")
-    fields = F.from_json(text, "map<string,string>", {"mode": "PERMISSIVE"})
-    # A body that is not one object parses to null and explodes to no rows, so
-    # no separate null test (which Catalyst would turn into a second parse).
-    # Spark's JSON reader stops after the first value, so text after the
-    # object is ruled out by its shape: the body must end where it closes.
+    # As the only element of an array, a body with text after its object fails to parse.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"mode": "PERMISSIVE"})
+    fields = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    # A body that is not one object gives null and explodes to no rows, so no
+    # separate null test (which Catalyst would turn into a second parse).
     one_object = F.is_valid_utf8(text) & text.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
     objects = messages.where(one_object).select(fields.alias("fields"))
     unexpected = F.filter(F.array_distinct(F.map_keys("fields")), lambda k: ~k.isin(*list(expected)))
     marked = objects.select(F.explode(F.concat(F.array(F.lit(None).cast("string")), unexpected)).alias("field_name"))
-    counts = marked.groupBy("field_name").agg(F.count(F.lit(1)).alias("messages"))
-    examined = F.max(F.when(F.col("field_name").isNull(), F.col("messages"))).over(Window.partitionBy())
+    # Names are as many as producers make up, so they stay spread over tasks.
+    path = fresh_location(messages.sparkSession, "field-counts")
+    marked.groupBy("field_name").agg(F.count(F.lit(1)).alias("messages")).write.parquet(path)
+    counts = messages.sparkSession.read.schema("field_name string, messages long").parquet(path)
+    examined = counts.where(F.col("field_name").isNull()).agg(F.max("messages")).first()[0]
     return (
-        counts.withColumn("share", F.col("messages") / examined)
+        counts.withColumn("share", F.col("messages") / F.lit(examined))
         .where(F.col("field_name").isNotNull())
         .select("field_name", "messages", "share")
     )

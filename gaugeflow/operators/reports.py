@@ -81,15 +81,15 @@ def latest_silver(df: DataFrame, n: int = 20) -> DataFrame:
     return latest(df, n, "ingest_time", silver_tie_order(), narrow=("ingest_time", "topic", "partition", "offset"))
 
 
-def listing(df: DataFrame, columns: Sequence[str] = ("device_id", "type")) -> DataFrame:
+def listing(df: DataFrame, columns: Sequence[str] = ("device_id", "type"), spread_by: str = "event_time") -> DataFrame:
     """The named columns of every row, sorted ascending by each in turn, duplicates kept.
 
     A global sort: Spark samples the keys, range-partitions the rows and sorts
     each range. Rows equal in the listed columns are interchangeable, so a
-    hash of the whole row is added as a last sort key; the range partitioner
+    hash of ``spread_by`` (where the table has it) is added as a last sort key; the range partitioner
     can then split a hot key's rows over many tasks instead of one.
     """
-    spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_spread")
+    spread = (F.xxhash64(spread_by) if spread_by in df.columns else F.lit(0)).alias("_spread")
     ordered = df.select(*columns, spread).orderBy(*[F.col(c).asc() for c in columns], F.col("_spread"))
     return ordered.drop("_spread")
 

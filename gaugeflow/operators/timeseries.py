@@ -166,7 +166,8 @@ def ingest_freshness(tables: dict[str, DataFrame]) -> DataFrame:
 
     ``freshness_s`` is the newest ingest time of the hour minus the newest
     event time ingested in it, in seconds: it grows when an ingest stalls and
-    a catch-up batch brings old readings. Every table is one partial
+    a catch-up batch brings old readings. Event times later than their row's
+    ingest time come from wrong device clocks and are ignored. Every table is one partial
     aggregate; only the per-hour rows are combined.
     """
     parts = []
@@ -177,7 +178,7 @@ def ingest_freshness(tables: dict[str, DataFrame]) -> DataFrame:
                 F.count_distinct("ingest_time").alias("batches"),
                 F.count(F.lit(1)).alias("rows"),
                 F.max("ingest_time").alias("_newest_ingest"),
-                F.max("event_time").alias("newest_event_time"),
+                F.max(F.when(F.col("event_time") <= F.col("ingest_time"), F.col("event_time"))).alias("newest_event_time"),
             )
             .select(
                 F.lit(name).alias("table"),

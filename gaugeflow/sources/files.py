@@ -8,6 +8,11 @@ from pyspark.sql.types import StructType
 from gaugeflow.rules import READING_SCHEMA
 
 
+# Spark passes over files this much older than the newest one it has seen. A
+# century keeps every file, however late it lands; the cost is one remembered
+# path for each file read, held by Spark's driver and in the checkpoint.
+EVERY_AGE = "36500d"
+
 # Landing folders nest files under date=.../gw-.../; reading them
 # recursively, without partition inference, keeps the schema fixed.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "recursiveFileLookup": "true"}
@@ -18,7 +23,7 @@ def json_stream(
     path: str,
     schema: StructType = READING_SCHEMA,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = EVERY_AGE,
     archive_dir: str | None = None,
 ) -> DataFrame:
     """Read each JSON-lines file under ``path`` once, as a stream, with a fixed schema.
@@ -28,18 +33,16 @@ def json_stream(
     none. Which files were read is recorded in the sink's checkpoint, so a
     restarted query reads only files it has not seen; a file rewritten under
     a name already read is not read again. Files are taken oldest first;
-    ``max_file_age`` widens Spark's window (7 days behind the newest file) for
-    files that land with old modification times.
+    a shorter ``max_file_age`` than the default skips files whose modification
+    time lies further behind the newest one, and remembers fewer paths.
 
     With ``archive_dir``, files of committed batches are moved there (their
     relative paths kept), so the landing folder, which every micro-batch
     lists, holds only files still to read instead of all files ever landed.
     """
-    reader = spark.readStream.schema(schema).options(**JSON_OPTIONS)
+    reader = spark.readStream.schema(schema).options(**JSON_OPTIONS).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return reader.json(path)

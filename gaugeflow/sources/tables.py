@@ -125,20 +125,3 @@ def write_keyed(df: DataFrame, path: str, keys: tuple[str, ...], fmt: str = DEFA
         DeltaTable.forPath(spark, path).alias("t").merge(df.alias("s"), cond).whenNotMatchedInsertAll().execute()
     else:
         df.write.format(fmt).mode("overwrite").save(path)
-
-
-def with_min_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Spread a batch input over at least ``minimum`` tasks (default: the cluster's cores).
-
-    A table stored as a few large row groups scans as a few tasks, which
-    leaves CPU-heavy work such as JSON parsing on a few cores. Only then is the
-    input redistributed round-robin; a large table already has more splits
-    than cores and is returned as it is.
-    """
-    try:
-        want = minimum or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the plan as it is.
-        return df
-    return df.repartition(want) if have < want else df

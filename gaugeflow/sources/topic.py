@@ -57,10 +57,13 @@ def topic_batch(
     topic: str = DEFAULT_TOPIC,
     starting: str = "earliest",
     ending: str = "latest",
-    fail_on_data_loss: bool = False,
+    fail_on_data_loss: bool = True,
     min_partitions: int | None = None,
 ) -> DataFrame:
-    """Every record the topic retains between explicit start and end offsets, as one batch."""
+    """Every record the topic retains between explicit start and end offsets, as one batch.
+
+    Fails when offsets in the range are gone, unless ``fail_on_data_loss`` is off.
+    """
     reader = (
         spark.read.format("kafka")
         .option("kafka.bootstrap.servers", servers)

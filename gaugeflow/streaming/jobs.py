@@ -27,7 +27,7 @@ from gaugeflow.functions.times import ClockLike
 from gaugeflow.operators.cleaning import clean_readings, rejected_readings, self_check
 from gaugeflow.operators.messages import clean_messages, rejected_messages
 from gaugeflow.rules import DEFAULT_RULES, SensorRules
-from gaugeflow.sources.files import json_stream
+from gaugeflow.sources.files import EVERY_AGE, json_stream
 from gaugeflow.sources.tables import DEFAULT_FORMAT, append_to_table, read_table, trigger_kwargs
 
 BOUNDED = {"availableNow": True}
@@ -49,17 +49,18 @@ def ingest_files(
     clock: ClockLike = None,
     quarantine: str | None = None,
     archive_dir: str | None = None,
+    max_file_age: str = EVERY_AGE,
 ) -> StreamingQuery:
     """Stream every landed file under ``source`` once into the Bronze table at ``table``.
 
     ``trigger=None`` runs until stopped; ``BOUNDED`` reads what is present and
     stops. Invalid readings are dropped, or written to ``quarantine``. With
     ``archive_dir``, read files are moved out of the landing folder after
-    their batch commits (see ``sources.files.json_stream``). The rules pass
-    ``self_check`` before the query starts.
+    their batch commits (see ``sources.files.json_stream``). No file is
+    skipped for its age unless ``max_file_age`` is shortened.
     """
-    self_check(spark, rules)
-    raw = json_stream(spark, source, rules.schema, max_files_per_trigger=max_files_per_trigger, archive_dir=archive_dir)
+    self_check(spark)
+    raw = json_stream(spark, source, rules.schema, max_files_per_trigger=max_files_per_trigger, max_file_age=max_file_age, archive_dir=archive_dir)
     if quarantine is None:
         return append_to_table(clean_readings(raw, rules, clock), table, checkpoint, fmt, trigger)
     return _split_sink(
@@ -87,9 +88,9 @@ def ingest_messages(
     """Stream topic envelopes into the Silver table, keeping each message's lineage.
 
     ``envelopes`` is a streaming frame with the Kafka source's columns (see
-    ``sources.topic.topic_stream``). The rules pass ``self_check`` first.
+    ``sources.topic.topic_stream``).
     """
-    self_check(envelopes.sparkSession, rules)
+    self_check(envelopes.sparkSession)
     if quarantine is None:
         return append_to_table(clean_messages(envelopes, rules, clock), table, checkpoint, fmt, trigger)
     return _split_sink(

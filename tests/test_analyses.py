@@ -179,16 +179,6 @@ def test_duplicate_files_exact_content_and_original_choice(spark, broadcast_rows
     assert got == {("b/orig.jsonl", "a/tie.jsonl", 3), ("c/copy-redelivered.jsonl", "a/tie.jsonl", 3)}
 
 
-def test_few_split_inputs_are_spread_and_large_ones_left_alone(spark):
-    from gaugeflow.sources.tables import with_min_parallelism
-
-    one = spark.range(100, numPartitions=1)
-    assert with_min_parallelism(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100, numPartitions=8)
-    assert with_min_parallelism(many, 4) is many
-    assert sorted(r.id for r in with_min_parallelism(one, 4).collect()) == list(range(100))
-
-
 def test_latest_rows_reads_a_stored_table(spark, sf001):
     from gaugeflow.operators.reports import latest_rows
 

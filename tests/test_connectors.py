@@ -66,3 +66,36 @@ def test_library_imports_stand_alone():
         loaded = importlib.import_module(mod.name)
         source = open(loaded.__file__, encoding="utf-8").read()
         assert not re.search(r"^\s*(from|import)\s+(_checks|__spark_entry__)\b", source, re.M), mod.name
+
+
+class Recorder:
+    """Stands in for a reader or writer and keeps the options it is given."""
+
+    def __init__(self) -> None:
+        self.options: dict[str, str] = {}
+
+    def format(self, name: str) -> Recorder:
+        self.options["format"] = name
+        return self
+
+    def option(self, name: str, value: object) -> Recorder:
+        self.options[name] = value
+        return self
+
+    def load(self) -> dict[str, str]:
+        return self.options
+
+
+def test_topic_readers_name_offsets_and_loss_rules():
+    from types import SimpleNamespace
+
+    session = SimpleNamespace(readStream=Recorder(), read=Recorder())
+    stream = topic.topic_stream(session, "broker:9092", "t")
+    assert (stream["format"], stream["startingOffsets"], stream["failOnDataLoss"]) == ("kafka", "latest", "false")
+    batch = topic.topic_batch(session, "broker:9092", "t")
+    assert (batch["startingOffsets"], batch["endingOffsets"], batch["failOnDataLoss"]) == ("earliest", "latest", "true")
+
+
+def test_producer_options_reach_the_writer():
+    writer = topic._producer(Recorder(), "broker:9092", "t", {"kafka.linger.ms": "5"})
+    assert writer.options == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "t", "kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms": "5"}

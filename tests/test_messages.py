@@ -153,3 +153,27 @@ def test_republished_bronze_rows_clean_back_to_themselves(spark, sf001):
     expected = truncated.where(valid_reading()).drop("ingest_time")
     assert Counter(map(lambda r: tuple(map(_nan, r)), cleaned.collect())) == Counter(map(lambda r: tuple(map(_nan, r)), expected.collect()))
     assert cleaned.count() > 0
+
+
+def test_text_after_the_object_makes_a_body_unreadable(spark):
+    """The bodies are made up for the test."""
+    from gaugeflow.functions.payload import parse_payload
+
+    good = '{"device_id":"d","value":1.5}'
+    bodies = [good, f" {good}\n", f"{good} x", f"{good}{good}", f"{good},{good}", f"[{good}]", good[:-3], "null", "7", "", None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = {r.i: r.r for r in df.select("i", parse_payload("body").alias("r")).collect()}
+    assert [got[i].device_id for i in (0, 1)] == ["d", "d"]
+    assert all(set(got[i].asDict().values()) == {None} for i in range(2, 9))
+    assert got[9] is None and got[10] is None
+
+
+def test_non_finite_values_are_written_as_numbers(spark):
+    from gaugeflow.functions.payload import encode_body, parse_payload
+    from tests.rows import readings, valid
+
+    frames = readings(spark, [valid(device='"value":"NaN"', value=float(v)) for v in ("nan", "inf", "-inf")]).select(encode_body().alias("body"))
+    texts = [bytes(r.body).decode() for r in frames.collect()]
+    assert [t.split('"value":')[-1].split(",")[0] for t in texts] == ["NaN", "Infinity", "-Infinity"]
+    back = frames.select(parse_payload(frames.body.cast("string")).alias("r")).collect()
+    assert [str(r.r.value) for r in back] == ["nan", "inf", "-inf"] and {r.r.device_id for r in back} == {'"value":"NaN"'}

@@ -304,3 +304,23 @@ def test_file_stream_plan_is_narrow_with_pushed_filters(spark, scratch):
     plan = out.getvalue()
     assert "Exchange" not in plan and "EvalPython" not in plan
     assert "IsNotNull(device_id)" in plan
+
+
+def test_old_files_landing_late_are_read_and_custom_ranges_start(spark, scratch):
+    """A file dated ten days back that lands after the first run reaches Bronze; readings are made up for the test."""
+    import os
+    import time
+
+    from gaugeflow.rules import DEFAULT_RULES
+    from gaugeflow.streaming.jobs import BOUNDED, ingest_files, run_to_end
+
+    line = '{"timestamp":"2026-09-01T00:00:00Z","device_id":"%s","building":"A","type":"co2","value":500}\n'
+    rules = DEFAULT_RULES.with_ranges({"co2": (400.0, 800.0)})
+    os.makedirs(f"{scratch}/in")
+    for name, age in (("new", 0), ("old", 10 * 86400)):
+        path = f"{scratch}/in/{name}.jsonl"
+        with open(path, "w") as out:
+            out.write(line % name)
+        os.utime(path, (time.time() - age,) * 2)
+        run_to_end(ingest_files(spark, f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/state", rules, fmt="parquet", trigger=BOUNDED))
+    assert sorted(r.device_id for r in spark.read.parquet(f"{scratch}/bronze").collect()) == ["new", "old"]

@@ -73,7 +73,8 @@ def test_parsing_and_formatting_ignore_the_session_zone(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
         # Instants on both sides of the 2024 daylight-saving changes.
-        texts = ["2024-03-10T06:30:00Z", "2024-03-10T07:30:00Z", "2024-11-03T05:30:00Z", "2024-11-03T06:30:00Z", "1969-12-31T23:59:59Z"]
+        # 02:30 on 10 March does not exist on New York's clocks.
+        texts = ["2024-03-10T02:30:00Z", "2024-03-10T06:30:00Z", "2024-03-10T07:30:00Z", "2024-11-03T05:30:00Z", "2024-11-03T06:30:00Z", "1969-12-31T23:59:59Z"]
         df = spark.createDataFrame([(t,) for t in texts], "t string")
         back = [r.s for r in df.select(iso_utc(event_time("t")).alias("s")).collect()]
         assert back == texts
