@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import decontamination, jaccard_join, language_id, packing, queries, substring_dedup, token_counts
-from gaugeflow.llm.words import saved
+from gaugeflow.llm.words import put_back, saved, set_apart
 from gaugeflow.sources.tables import read_named
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose text is in one of the labelled languages; texts without letters go."""
     prototypes = language_id.learn_prototypes(docs)
-    found = language_id.identify_language(docs.select(F.struct("*").alias("doc"), "text"), prototypes)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
+    found = language_id.identify_language(set_apart(docs, "text"), prototypes, "whole")
+    return put_back(found.where(F.col("lang_pred") != language_id.UNKNOWN), docs.columns, "text")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

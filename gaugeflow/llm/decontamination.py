@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeflow.llm.words import PLAIN, Words, blocks, split_words
+from gaugeflow.llm.words import PLAIN, Words, blocks, put_back, set_apart, split_words
 
 #: Words of a test phrase; a shorter item is one phrase.
 PHRASE_WORDS = 10
@@ -180,12 +180,12 @@ def without_spans(text: str | None, spans: list[dict]) -> str | None:
 
 def remove_benchmark_text(df: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The texts without their benchmark passages; texts with nothing else in them go, all others stay."""
-    found = find_benchmark_text(df.select(F.struct("*").alias("row"), F.col(text).alias("whole")), benchmark, "whole")
+    found = find_benchmark_text(set_apart(df, text), benchmark, "whole")
     cut = F.udf(without_spans, "string", useArrow=True)
     hit = F.size("spans") > 0
-    rest = found.select("row", hit.alias("cut"), F.when(hit, cut(F.when(hit, F.col("whole")), "spans")).otherwise(F.col("whole")).alias("left"))
-    some = F.col("left").rlike("[^\\x00-\\x20]")
-    return rest.where(~F.col("cut") | some).select(F.col("row").withField(text, F.col("left")).alias("row")).select("row.*")
+    rest = found.select("row", hit.alias("cut"), F.when(hit, cut(F.when(hit, F.col("whole")), "spans")).otherwise(F.col("whole")).alias("whole"))
+    some = F.col("whole").rlike("[^\\x00-\\x20]")
+    return put_back(rest.where(~F.col("cut") | some), df.columns, text)
 
 
 def find_benchmark_text(df: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", size: int = PHRASE_WORDS) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.words import SPACED, blocks, ngram_hashes, saved, split_words
+from gaugeflow.llm.words import SPACED, blocks, ngram_hashes, put_back, saved, set_apart, split_words
 
 #: Words of an anchor.
 ANCHOR_WORDS = 16
@@ -223,8 +223,8 @@ def kept_words(texts: list[str | None], spans: list) -> Iterator[tuple[int, int,
 def remove_repeated_text(df: DataFrame, size: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The texts without repeated passages; texts with nothing else in them go, all others stay as they are."""
     spans = repeated_spans(df, size, key, text)
-    rows = df.select(F.struct("*").alias("row"), F.col(key).alias(key), F.col(text).alias("whole")).join(spans, key, "left")
+    rows = set_apart(df, text).withColumn(key, F.col("row")[key]).join(spans, key, "left")
     kept = F.udf(lambda value, cut: value and next(kept_words([value], [cut]))[2].decode(), "string")
     repeats = F.col("spans").isNotNull()
-    rest = rows.select("row", repeats.alias("cut"), F.when(repeats, kept(F.when(repeats, F.col("whole")), "spans")).otherwise(F.col("whole")).alias("left"))
-    return rest.where("not cut or left != ''").select(F.col("row").withField(text, F.col("left")).alias("row")).select("row.*")
+    rest = rows.select("row", repeats.alias("cut"), F.when(repeats, kept(F.when(repeats, F.col("whole")), "spans")).otherwise(F.col("whole")).alias("whole"))
+    return put_back(rest.where("not cut or whole != ''"), df.columns, text)

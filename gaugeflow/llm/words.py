@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.streaming.workspace import fresh_location
 
 #: Text bytes hashed at a time; bounds the memory of one task whatever the batch holds.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -141,6 +142,17 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             at = to
 
 
+def set_apart(df: DataFrame, text: str) -> DataFrame:
+    """Columns ``whole``, the text, and ``row``, all others: names that an operator adds can't clash with them."""
+    others = [F.col(c) for c in df.columns if c != text]
+    return df.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), F.col(text).alias("whole"))
+
+
+def put_back(df: DataFrame, columns: list[str], text: str) -> DataFrame:
+    """The ``columns`` of a table set apart before, in their order."""
+    return df.select(*[F.col("whole").alias(c) if c == text else F.col("row")[c].alias(c) for c in columns])
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back, so a lost executor repeats no earlier stage."""
     spark: SparkSession = df.sparkSession
