@@ -1,4 +1,4 @@
-"""Exact Jaccard self-join of texts over word n-grams, by vertical partitioning.
+"""Jaccard self-join of texts over word n-grams, by vertical partitioning.
 
 All n-grams have one global order (that of their hashes), which is cut into
 fragments; each text's set falls apart into one segment for each fragment.
@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.words import SPACED_FOLDED, blocks, mixed, ngram_hashes, saved, split_words
 
-#: Segments of a set looked at for equal ones. Sets that need no more fragments
-#: than this lose no candidate. In larger sets each segment is untouched with a
-#: chance above 1/3 at the threshold itself, so all of them differ with one below 1e-11.
+#: Segments of a set looked at for equal ones. Sets of up to 16 fragments lose no
+#: candidate. Larger ones could lose a pair right at the threshold, should all its
+#: equal segments hold a single n-gram or lie beyond these; about one segment in
+#: three is equal there, and more of them the more similar the pair is.
 SEGMENTS = 64
 #: Texts compared at a time, and the cells of one fragment's table of texts and n-grams.
 BLOCK_TEXTS = 512
