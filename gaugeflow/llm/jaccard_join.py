@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.components import connected_components
-from gaugeflow.llm.words import SPACED_FOLDED, blocks, mixed, ngram_hashes, saved, split_words
+from gaugeflow.llm.words import SPACED_FOLDED, blocks, looked_up, mixed, ngram_hashes, saved, split_words
 
 #: Segments of a set looked at for equal ones. Sets of up to 16 fragments lose no
 #: candidate. Larger ones could lose a pair right at the threshold, should all its
@@ -142,12 +142,12 @@ def similar_texts(df: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     # One of each group of copies, linked with the first text that has an equal segment.
     segment = filled.join(first.where("id = first").select("id"), "id", "left_semi").select("id", F.explode("segments").alias("segment"))
     shared = segment.groupBy("segment").agg(F.min("id").alias("least"), F.count("*").alias("texts")).where("texts > 1")
-    candidates = segment.join(shared, "segment").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b"))
+    candidates = segment.join(looked_up(shared), "segment").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b"))
     groups = connected_components(candidates).withColumnRenamed("component", "group")
 
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts"))
     # Similar texts grow with the table, so they are never broadcast to it.
-    members = saved(source.join(groups.join(sizes, "group").hint("merge"), "id").withColumn("part", _block(F.col("parts"))), "members")
+    members = saved(source.join(looked_up(groups.join(sizes, "group")), "id").withColumn("part", _block(F.col("parts"))), "members")
     # Block 0 meets every block, itself included.
     every = F.explode(F.when(F.col("part") == 0, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part")))
     links = saved(_compared(members.select("id", "text", "group", F.lit(0).alias("x"), every.alias("y")), n, percent), "links")
@@ -175,4 +175,4 @@ def one_of_each_class(df: DataFrame, n: int = 5, percent: int = 80, key: str = "
     """The rows of ``df`` without those similar to a row of smaller key."""
     classes = similar_texts(df.select(key, text), n, percent, key, text)
     repeats = classes.where(F.col("component_id") != F.col(key)).select(key)
-    return df.join(repeats, key, "left_anti").select(df.columns)
+    return df.join(looked_up(repeats), key, "left_anti").select(df.columns)

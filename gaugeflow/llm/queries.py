@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import decontamination, html_text, jaccard_join, language_id, licences, packing, sharding, substring_dedup, token_counts, vector_search
+from gaugeflow.llm.words import looked_up
 from gaugeflow.sources.tables import read_named
 
 #: Permitted training sequence lengths with the cost of one sequence: attention makes a token of a longer one dearer.
@@ -42,7 +43,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    return documents.join(spans, "doc_id", "left").mapInArrow(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return documents.join(looked_up(spans), "doc_id", "left").mapInArrow(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

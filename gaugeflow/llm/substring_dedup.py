@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.words import SPACED, blocks, ngram_hashes, put_back, saved, set_apart, split_words
+from gaugeflow.llm.words import SPACED, blocks, looked_up, ngram_hashes, put_back, saved, set_apart, split_words
 
 #: Words of an anchor.
 ANCHOR_WORDS = 16
@@ -161,7 +161,7 @@ def repeated_spans(df: DataFrame, size: int = 35, key: str = "doc_id", text: str
                     out["windows"].append(ngram_hashes(words.hash[a:b], size).view(np.int64) if common else None)
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("id", pa.int64()), ("first", pa.int32()), ("home", pa.int64()), ("words", pa.int64()), ("passage", pa.string()), ("windows", pa.list_(pa.int64()))]))
 
-    passages = saved(source.join(ranges, "id").mapInArrow(cut, "id long, first int, home long, words long, passage string, windows array<long>"), "passages")
+    passages = saved(source.join(looked_up(ranges), "id").mapInArrow(cut, "id long, first int, home long, words long, passage string, windows array<long>"), "passages")
 
     alike = passages.where("passage is not null")
     shards = max(1, (alike.agg(F.sum("words")).first()[0] or 0) // SHARD_WORDS)
@@ -223,7 +223,7 @@ def kept_words(texts: list[str | None], spans: list) -> Iterator[tuple[int, int,
 def remove_repeated_text(df: DataFrame, size: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The texts without repeated passages; texts with nothing else in them go, all others stay as they are."""
     spans = repeated_spans(df, size, key, text)
-    rows = set_apart(df, text).withColumn(key, F.col("row")[key]).join(spans, key, "left")
+    rows = set_apart(df, text).withColumn(key, F.col("row")[key]).join(looked_up(spans), key, "left")
     kept = F.udf(lambda value, cut: value and next(kept_words([value], [cut]))[2].decode(), "string")
     repeats = F.col("spans").isNotNull()
     rest = rows.select("row", repeats.alias("cut"), F.when(repeats, kept(F.when(repeats, F.col("whole")), "spans")).otherwise(F.col("whole")).alias("whole"))
