@@ -153,11 +153,6 @@ def put_back(df: DataFrame, columns: list[str], text: str) -> DataFrame:
     return df.select(*[F.col("whole").alias(c) if c == text else F.col("row")[c].alias(c) for c in columns])
 
 
-def looked_up(df: DataFrame) -> DataFrame:
-    """Mark the narrow side of a join, one row for each key, to be hashed by partition: long rows of the other side then need no sorting."""
-    return df.hint("shuffle_hash")
-
-
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back, so a lost executor repeats no earlier stage."""
     spark: SparkSession = df.sparkSession
