@@ -40,8 +40,9 @@ def latest(
         # naive local time, which is ambiguous around daylight-saving changes.
         instant = isinstance(df.schema[by].dataType, TimestampType)
         bound = F.unix_micros(F.min(by)) if instant else F.min(by)
-        oldest = df.select(*narrow).orderBy(*order).limit(n).agg(bound.alias("m")).first()
-        if oldest is not None and oldest["m"] is not None:
+        oldest = df.select(*narrow).orderBy(*order).limit(n).agg(bound.alias("m"), F.count(by).alias("timed")).first()
+        # Rows of null ``by`` come last, and belong to the result when too few others exist.
+        if oldest is not None and oldest["timed"] == n:
             floor = F.timestamp_micros(F.lit(oldest["m"])) if instant else F.lit(oldest["m"])
             df = df.where(F.col(by) >= floor)
     return df.orderBy(*order).limit(n)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.times import event_time, iso_utc
-from gaugeflow.operators import cleaning, lines, messages, positions, profile, reports, timeseries
+from gaugeflow.operators import cleaning, history, lines, messages, positions, profile, reports, timeseries
 from gaugeflow.rules import DEFAULT_TOPIC
 from gaugeflow.sources.tables import read_named, read_table, write_new_table
 from gaugeflow.streaming.workspace import fresh_location
@@ -76,6 +76,21 @@ def silver_backfill_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, target, "parquet")
 
 
+# Readings across tables ---------------------------------------------------
+
+
+def unified_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one history table of Bronze and Silver that holds each reading once, and read it back."""
+    target = fresh_location(spark, "unified-readings")
+    write_new_table(history.unified_readings(_t(spark, folder, "bronze_readings"), _t(spark, folder, "silver_readings")), target, "parquet")
+    return read_table(spark, target, "parquet")
+
+
+def device_registry_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows with their device's registry entry, flagged where building or floor disagree."""
+    return history.with_registry(_t(spark, folder, "silver_readings"), _t(spark, folder, "device_registry"))
+
+
 # Reading validation -------------------------------------------------------
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-TABLES = ("sensor_messages", "landed_lines", "raw_readings", "bronze_readings", "silver_readings")
+TABLES = ("sensor_messages", "landed_lines", "raw_readings", "bronze_readings", "silver_readings", "device_registry")
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 

@@ -47,6 +47,8 @@ EXACT = [
     (plans.gateway_reject_rates, "gateway_reject_rates"),
     (plans.ingest_freshness, "ingest_freshness"),
     (plans.bad_timestamp_forms, "bad_timestamp_forms"),
+    (plans.unified_readings, "unified_readings"),
+    (plans.device_registry_join, "device_registry_join"),
 ]
 
 
