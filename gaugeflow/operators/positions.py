@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.rules import POSITION_COLUMNS, SILVER_COLUMNS
+from gaugeflow.sources.tables import read_table, write_new_table
+from gaugeflow.streaming.workspace import fresh_location
 
 # Offsets per bucket when looking for gaps. Each window task sorts at most
 # this many distinct offsets, however many rows a hot partition holds.
@@ -48,6 +50,20 @@ def replayed_positions(silver: DataFrame) -> DataFrame:
     )
 
 
+def without_replays(silver: DataFrame) -> DataFrame:
+    """Silver with one row per message position, the earliest-ingested copy.
+
+    Repeated positions are found over the position columns alone and written to
+    the shared folder. Only their rows are reduced; all others pass through
+    unsorted, and unshuffled while few enough positions repeat to broadcast them.
+    """
+    path, keys = fresh_location(silver.sparkSession, "repeated-positions"), list(POSITION_COLUMNS)
+    write_new_table(replayed_positions(silver).select(*keys), path, "parquet")
+    repeated = read_table(silver.sparkSession, path, "parquet")
+    once = silver.join(repeated, keys, "left_anti").select(*SILVER_COLUMNS)
+    return once.unionByName(first_copies(silver.join(repeated, keys, "left_semi")))
+
+
 def key_device_mismatches(silver: DataFrame) -> DataFrame:
     """Rows whose message key is null or not exactly the reading's device id."""
     # Exact comparison: case, spaces and Unicode all count.

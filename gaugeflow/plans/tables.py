@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.times import event_time, iso_utc
 from gaugeflow.operators import cleaning, history, lines, messages, positions, profile, reports, timeseries
-from gaugeflow.rules import DEFAULT_TOPIC
-from gaugeflow.sources.tables import read_named, read_table, write_new_table
+from gaugeflow.rules import DEFAULT_TOPIC, POSITION_COLUMNS
+from gaugeflow.sources.tables import read_named, read_table, write_keyed, write_new_table
 from gaugeflow.streaming.workspace import fresh_location
 
 # The fixed ingest clock of the projection reports, which makes their output reproducible.
@@ -55,8 +55,10 @@ def clean_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that Silver validation drops, each with the first check it failed."""
-    return messages.rejected_messages(_t(spark, folder, "sensor_messages"))
+    """Write the records that Silver validation drops to a quarantine table, each with the first check it failed."""
+    target = fresh_location(spark, "quarantined-messages")
+    write_new_table(messages.rejected_messages(_t(spark, folder, "sensor_messages")), target, "parquet")
+    return read_table(spark, target, "parquet")
 
 
 def cleaning_funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +128,10 @@ def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw readings that Bronze validation drops, each with the first check it failed."""
-    return cleaning.rejected_readings(_t(spark, folder, "raw_readings"))
+    """Write the raw readings that Bronze validation drops to a quarantine table, each with the first check it failed."""
+    target = fresh_location(spark, "quarantined-readings")
+    write_new_table(cleaning.rejected_readings(_t(spark, folder, "raw_readings")), target, "parquet")
+    return read_table(spark, target, "parquet")
 
 
 def bad_timestamp_forms(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,8 +208,10 @@ def silver_replayed_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_dedup_by_position(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver with one row per message position, the earliest-ingested copy."""
-    return positions.first_copies(_t(spark, folder, "silver_readings"))
+    """Write Silver as a table keyed by message position, each with its earliest-ingested copy, and read it back."""
+    target = fresh_location(spark, "silver-by-position")
+    write_keyed(positions.without_replays(_t(spark, folder, "silver_readings")), target, POSITION_COLUMNS, "parquet")
+    return read_table(spark, target, "parquet")
 
 
 def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ When a quarantine path is given, each micro-batch is written twice, valid rows
 to the table and rejected rows (with the first failed check) beside it. Both
 writes are keyed by batch id, so a replayed batch replaces its own output
 instead of adding to it. Delta tables take the batch id as a transaction
-version; Parquet tables get one ``batch_id=N`` folder per batch, which readers
-see as a partition column.
+version; Parquet tables get one folder per batch, named for the query and the
+batch, which readers see as a partition column ``batch_id``.
 """
 
 from __future__ import annotations
@@ -122,7 +122,7 @@ def ingest_readings(
     return append_to_table(clean_readings(stream, rules, clock), table, checkpoint, fmt, trigger)
 
 
-def _write_batch(df: DataFrame, path: str, fmt: str, batch_id: int, app_id: str) -> None:
+def _write_batch(df: DataFrame, path: str, fmt: str, batch_id: int | str, app_id: str) -> None:
     if fmt == "delta":
         # Delta skips a (txnAppId, txnVersion) pair it has already committed.
         df.write.format("delta").mode("append").option("txnAppId", app_id).option("txnVersion", batch_id).save(path)
@@ -145,8 +145,11 @@ def _split_sink(
         # Both outputs come from one read of the batch.
         batch = batch.persist()
         try:
-            _write_batch(keep(batch), table, fmt, batch_id, f"{checkpoint}#kept")
-            _write_batch(reject(batch), quarantine, fmt, batch_id, f"{checkpoint}#rejected")
+            # The query's id lives in its checkpoint: a new checkpoint, which counts batches from 0 again, replaces nothing.
+            run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            name = batch_id if fmt == "delta" else f"{run}-{batch_id}"
+            _write_batch(keep(batch), table, fmt, name, f"{run}#kept")
+            _write_batch(reject(batch), quarantine, fmt, name, f"{run}#rejected")
         finally:
             batch.unpersist()
 

@@ -256,6 +256,15 @@ def test_quarantine_sink_replayed_batch_is_written_once(spark, scratch):
     assert spark.read.parquet(rej).count() == 2
 
 
+def test_quarantine_sink_with_a_new_checkpoint_replaces_no_earlier_batch(spark, scratch):
+    land, table, rej = (os.path.join(scratch, d) for d in ("landing", "bronze", "rejected"))
+    _land(land, "a.jsonl", [_reading(1), _reading(2), _reading(3, device_id=None)])
+    for checkpoint in ("first", "second"):
+        run_to_end(ingest_files(spark, land, table, os.path.join(scratch, checkpoint), fmt=FMT, trigger=BOUNDED, quarantine=rej))
+    assert spark.read.parquet(table).count() == 4
+    assert spark.read.parquet(rej).count() == 2
+
+
 def test_latest_state_replayed_batch_changes_nothing(spark, scratch, sf001):
     silver = spark.read.parquet(f"{sf001}/silver_readings.parquet")
     staged, table, ck = (os.path.join(scratch, d) for d in ("arrivals", "state", "ck"))
