@@ -1,13 +1,13 @@
 """Jaccard self-join of texts over word n-grams, by vertical partitioning.
 
-All n-grams have one global order (that of their hashes), which is cut into
+All n-grams have a global order (that of their hashes), which is cut into
 fragments; each text's set falls apart into one segment for each fragment.
 
-Two sets above the threshold differ in so few n-grams that, with more fragments
-than that, some segment must be equal in both. Equal segments give the candidate
-links, without any pair being written for texts that share only frequent
-n-grams or a passage. Candidates that hang together are then compared: every
-fragment counts its own partial overlaps, and the sums per pair decide.
+Two similar sets differ in so few n-grams that some segments are equal in both.
+Equal segments give the candidate links. They are long enough that texts which
+only share a passage or frequent n-grams seldom have one in common, so few
+texts hang together that are not similar. Those that do are then compared:
+every fragment counts its own partial overlaps, and the sums per pair decide.
 
 Exact copies are one text throughout. A large family of near copies is compared
 in tiles of bounded size: first everything against one block, which joins most
@@ -26,10 +26,7 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.words import SPACED_FOLDED, blocks, mixed, ngram_hashes, saved, split_words
 
-#: Segments of a set looked at for equal ones. Sets of up to 16 fragments lose no
-#: candidate. Larger ones could lose a pair right at the threshold, should all its
-#: equal segments hold a single n-gram or lie beyond these; about one segment in
-#: three is equal there, and more of them the more similar the pair is.
+#: Segments of a set looked at for equal ones.
 SEGMENTS = 64
 #: Texts compared at a time, and the cells of one fragment's table of texts and n-grams.
 BLOCK_TEXTS = 512
@@ -43,25 +40,41 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
 
 
 def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """One key for each segment that a similar set may have in common.
+    """Keys of a set, at least one of them in common with every similar set.
 
+    Small sets that are similar lack at most one n-gram of each other, so their
+    keys are the set and the set without each of its n-grams: no pair is missed.
+    Larger sets have a key for each segment, under as many orders of the n-grams
+    as make SEGMENTS of them. A segment of the usual length is equal in one of
+    six pairs right at the threshold, and in more the more similar they are.
     The number of fragments follows from the size of the larger set of a pair,
-    in classes of doubling size; a set that can have a partner in the next
-    class has the keys of both.
+    in classes of doubling size; a set that can have a partner in the next class
+    has the keys of both.
     """
     size, out = len(grams), []
     if not size:
         return np.empty(0, np.int64)
-    grade = size.bit_length()
+    each = mixed(grams)
+    small = -(-200 // (100 - percent)) if percent < 100 else 2 * size
+    if size < small:
+        whole = each.sum(dtype=np.uint64, keepdims=True)
+        out.append(mixed(np.append(whole, whole - each) if size * (100 - percent) >= 100 else whole))
+        if 100 * size < percent * small:
+            return out[0].view(np.int64)
+    length = np.log(6) / -np.log(percent / 100)
+    grade = max(size, small).bit_length()
     for level in (grade, grade + 1) if 100 * size >= percent << grade else (grade,):
-        largest = (1 << level) - 1
-        fragments = (100 - percent) * 2 * largest // (100 + percent) + 1
+        fragments = max(2, round(0.7 * (1 << level) / length))
+        orders = SEGMENTS if fragments < 4 else -(-SEGMENTS // fragments)
+        order = np.arange(orders, dtype=np.uint64)[:, None]
         # The top half of each hash says in which fragment it lies.
-        fragment = ((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
-        edge = np.searchsorted(fragment, np.arange(min(fragments, SEGMENTS) + 1, dtype=np.uint64))
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(grams + np.uint64(level)))))
-        filled = np.flatnonzero(np.diff(edge) > (fragments > 16))
-        out.append(mixed(total[edge[filled + 1]] - total[edge[filled]] + (filled + level * SEGMENTS).astype(np.uint64)))
+        place = (((mixed(grams + order) >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)) + order * np.uint64(fragments)
+        seen = place < (SEGMENTS if orders == 1 else orders * fragments)
+        at = place[seen].astype(np.int64)
+        total, count = np.zeros(orders * fragments, np.uint64), np.bincount(at, minlength=orders * fragments)
+        np.add.at(total, at, np.broadcast_to(each, place.shape)[seen])
+        filled = np.flatnonzero(count >= 0.6 * length)
+        out.append(mixed(total[filled] + mixed((filled + (level << 32)).astype(np.uint64))))
     return np.concatenate(out).view(np.int64)
 
 

@@ -75,6 +75,26 @@ def test_similar_texts_equal_brute_force(spark, texts, monkeypatch):
         assert [found[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_at_the_threshold_share_a_key(percent):
+    draw = np.random.default_rng(7)
+    for union in [1, 4, 5, 9, 10, 11, 19, 20, 21, 33, 64, 100, 129, 300, 1000]:
+        for _ in range(40):
+            grams = draw.integers(0, 1 << 64, union, dtype=np.uint64)
+            common = -(-percent * union // 100)
+            cut = int(draw.integers(common, union + 1))
+            a, b = np.sort(grams[:cut]), np.sort(np.concatenate((grams[:common], grams[cut:])))
+            assert np.intersect1d(jaccard_join.segment_keys(a, percent), jaccard_join.segment_keys(b, percent)).size
+
+
+def test_texts_that_share_a_passage_are_no_candidates():
+    draw = np.random.default_rng(7)
+    passage = draw.integers(0, 1 << 64, 30, dtype=np.uint64)
+    sets = [np.sort(np.concatenate((passage, draw.integers(0, 1 << 64, 90, dtype=np.uint64)))) for _ in range(300)]
+    keys = np.concatenate([np.unique(jaccard_join.segment_keys(s, 80)) for s in sets])
+    assert len(np.unique(keys)) > 0.99 * len(keys)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (200, 199)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
