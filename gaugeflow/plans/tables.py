@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.times import event_time, iso_utc
-from gaugeflow.operators import cleaning, history, lines, messages, positions, profile, reports, timeseries
+from gaugeflow.operators import cleaning, history, lines, messages, monitoring, positions, profile, reports, timeseries
 from gaugeflow.rules import DEFAULT_TOPIC, POSITION_COLUMNS
 from gaugeflow.sources.tables import read_named, read_table, write_keyed, write_new_table
 from gaugeflow.streaming.workspace import fresh_location
@@ -274,6 +274,16 @@ def device_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.latest_state(_t(spark, folder, "silver_readings"))
 
 
+def co2_floor_climate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each CO2 reading with its floor's last reported temperature and humidity, as input for ventilation control."""
+    return monitoring.floor_climate(_t(spark, folder, "silver_readings"))
+
+
+def unusual_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings far outside what their own device normally reports, which range rules let through."""
+    return monitoring.unusual_readings(_t(spark, folder, "silver_readings"))
+
+
 # Landed files --------------------------------------------------------------
 
 

@@ -49,6 +49,8 @@ EXACT = [
     (plans.bad_timestamp_forms, "bad_timestamp_forms"),
     (plans.unified_readings, "unified_readings"),
     (plans.device_registry_join, "device_registry_join"),
+    (plans.co2_floor_climate, "co2_floor_climate"),
+    (plans.unusual_readings, "unusual_readings"),
 ]
 
 
