@@ -3,11 +3,14 @@
 All n-grams have a global order (that of their hashes), which is cut into
 fragments; each text's set falls apart into one segment for each fragment.
 
-Two similar sets differ in so few n-grams that some segments are equal in both.
-Equal segments give the candidate links. They are long enough that texts which
-only share a passage or frequent n-grams seldom have one in common, so few
-texts hang together that are not similar. Those that do are then compared:
-every fragment counts its own partial overlaps, and the sums per pair decide.
+Two similar sets differ in few n-grams, and each of these makes at most one pair
+of segments unequal. With more fragments than that, some segment is equal in
+both, and it is among the rarest segments of either: only segments that the other
+lacks can be rarer. So each text is linked with those that have one of its
+rarest segments, as many as it may differ in and one more. Texts that only share
+a passage or frequent n-grams have that many segments of their own, and are
+linked with nothing. Those that hang together are then compared: every fragment
+counts its own partial overlaps, and the sums per pair decide. No pair is missed.
 
 Exact copies are one text throughout. A large family of near copies is compared
 in tiles of bounded size: first everything against one block, which joins most
@@ -26,8 +29,8 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.words import SPACED_FOLDED, blocks, mixed, ngram_hashes, saved, split_words
 
-#: Segments of a set looked at for equal ones.
-SEGMENTS = 64
+#: Lists of keys a set can have: by segments and by n-grams, in each of eight classes of size.
+LISTS = 16
 #: Texts compared at a time, and the cells of one fragment's table of texts and n-grams.
 BLOCK_TEXTS = 512
 CELLS = 1 << 22
@@ -39,43 +42,50 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return [np.unique(ngram_hashes(words.hash[a:b], max(1, min(n, b - a)))) for a, b in zip(words.first[:-1], words.first[1:])]
 
 
-def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set, at least one of them in common with every similar set.
+def segment_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set's segments, and for each list of keys how many of the most common can be left out.
 
-    Small sets that are similar lack at most one n-gram of each other, so their
-    keys are the set and the set without each of its n-grams: no pair is missed.
-    Larger sets have a key for each segment, under as many orders of the n-grams
-    as make SEGMENTS of them. A segment of the usual length is equal in one of
-    six pairs right at the threshold, and in more the more similar they are.
-    The number of fragments follows from the size of the larger set of a pair,
-    in classes of doubling size; a set that can have a partner in the next class
-    has the keys of both.
+    The number of fragments follows from the size of the larger set of a pair, in
+    classes of doubling size; a set has a list of keys for each class in which it
+    can have a partner. The remainder of a key by LISTS names its list. Sets that
+    fill no more fragments than they may differ in could have only empty segments
+    in common, so they are also keyed by their n-grams. A set that may differ in
+    nothing is one segment.
     """
-    size, out = len(grams), []
-    if not size:
-        return np.empty(0, np.int64)
-    each = mixed(grams)
-    small = -(-200 // (100 - percent)) if percent < 100 else 2 * size
-    if size < small:
-        whole = each.sum(dtype=np.uint64, keepdims=True)
-        out.append(mixed(np.append(whole, whole - each) if size * (100 - percent) >= 100 else whole))
-        if 100 * size < percent * small:
-            return out[0].view(np.int64)
-    length = np.log(6) / -np.log(percent / 100)
-    grade = max(size, small).bit_length()
-    for level in (grade, grade + 1) if 100 * size >= percent << grade else (grade,):
-        fragments = max(2, round(0.7 * (1 << level) / length))
-        orders = SEGMENTS if fragments < 4 else -(-SEGMENTS // fragments)
-        order = np.arange(orders, dtype=np.uint64)[:, None]
+    size, out, spare = len(grams), [], np.zeros(LISTS, np.int32)
+    most = 100 * size // percent
+    for level in range(size.bit_length(), most.bit_length() + 1) if size else ():
+        largest = (1 << level) - 1
+        differ = (100 - percent) * (size + min(most, largest)) // (100 + percent)
+        # A quarter more than can differ, so that texts with little in common have enough segments of their own.
+        fragments = 5 * ((100 - percent) * 2 * largest // (100 + percent) + 1) // 4 + 1 if differ else 1
         # The top half of each hash says in which fragment it lies.
-        place = (((mixed(grams + order) >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)) + order * np.uint64(fragments)
-        seen = place < (SEGMENTS if orders == 1 else orders * fragments)
-        at = place[seen].astype(np.int64)
-        total, count = np.zeros(orders * fragments, np.uint64), np.bincount(at, minlength=orders * fragments)
-        np.add.at(total, at, np.broadcast_to(each, place.shape)[seen])
-        filled = np.flatnonzero(count >= 0.6 * length)
-        out.append(mixed(total[filled] + mixed((filled + (level << 32)).astype(np.uint64))))
-    return np.concatenate(out).view(np.int64)
+        fragment = ((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
+        first = np.flatnonzero(np.diff(fragment, prepend=np.uint64(fragments)))
+        lists = [np.add.reduceat(mixed(grams), first) + mixed(fragment[first])]
+        if len(first) <= differ:
+            lists.append(grams)
+        for kind, keys in enumerate(lists):
+            name = (2 * level + kind) % LISTS
+            spare[name] = max(0, len(keys) - differ - 1)
+            out.append(mixed(keys + np.uint64(level)) // np.uint64(LISTS) * np.uint64(LISTS) + np.uint64(name))
+    return np.concatenate(out).view(np.int64) if out else np.empty(0, np.int64), spare
+
+
+def candidate_links(sets: DataFrame) -> DataFrame:
+    """Links (a, b) over which all similar sets hang together, from rows (id, segments, spare) without copies.
+
+    Each set is linked with the first one that has one of its rarest segments.
+    """
+    segment = sets.select("id", F.explode("segments").alias("segment"))
+    shared = segment.groupBy("segment").agg(F.count("*").alias("texts")).where("texts > 1")
+    listed = segment.join(shared, "segment").groupBy("id", F.pmod("segment", F.lit(LISTS)).cast("int").alias("list"))
+    common = listed.agg(F.sort_array(F.collect_list(F.struct("texts", "segment")), asc=False).alias("common"))
+    spare = F.get("spare", F.col("list"))
+    rarest = F.slice("common", spare + 1, F.greatest(F.size("common") - spare, F.lit(0)))
+    rare = saved(common.join(sets.select("id", "spare"), "id").select("id", F.explode(rarest).alias("key")).select("id", "key.segment"), "rare")
+    least = rare.groupBy("segment").agg(F.min("id").alias("least"), F.count("*").alias("texts")).where("texts > 1")
+    return rare.join(least, "segment").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -143,19 +153,19 @@ def similar_texts(df: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
             sets = ngram_sets(batch.column("text"), n)
             sums = np.array([[mixed(s).sum(dtype=np.uint64), mixed(~s).sum(dtype=np.uint64)] for s in sets], np.uint64).view(np.int64)
             keys = [segment_keys(s, percent) for s in sets]
-            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            columns = [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "s1", "s2", "segments"])
+            ends = np.cumsum([0, *(len(k) for k, _ in keys)]).astype(np.int32)
+            listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([k for k, _ in keys])))
+            spare = pa.ListArray.from_arrays(pa.array(np.arange(0, LISTS * len(keys) + 1, LISTS, np.int32)), pa.array(np.concatenate([s for _, s in keys])))
+            columns = [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), listed, spare]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "s1", "s2", "segments", "spare"])
 
-    sets = saved(source.mapInArrow(segments, "id long, n long, s1 long, s2 long, segments array<long>"), "segments")
+    sets = saved(source.mapInArrow(segments, "id long, n long, s1 long, s2 long, segments array<long>, spare array<int>"), "segments")
     filled = sets.where("n > 0 and id is not null")
     copies = filled.groupBy("n", "s1", "s2").agg(F.min("id").alias("first"))
     first = filled.select("id", "n", "s1", "s2").join(copies, ["n", "s1", "s2"]).select("id", "first")
 
-    # One of each group of copies, linked with the first text that has an equal segment.
-    segment = filled.join(first.where("id = first").select("id"), "id", "left_semi").select("id", F.explode("segments").alias("segment"))
-    shared = segment.groupBy("segment").agg(F.min("id").alias("least"), F.count("*").alias("texts")).where("texts > 1")
-    candidates = segment.join(shared, "segment").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b"))
+    # One of each group of copies stands for all.
+    candidates = candidate_links(filled.join(first.where("id = first").select("id"), "id", "left_semi"))
     groups = connected_components(candidates).withColumnRenamed("component", "group")
 
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts"))

@@ -75,24 +75,41 @@ def test_similar_texts_equal_brute_force(spark, texts, monkeypatch):
         assert [found[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
 
 
+def candidate_groups(spark, sets, percent):
+    """The group of each set over candidate links; a set without a link is its own."""
+    rows = [(i, *(x.tolist() for x in jaccard_join.segment_keys(s, percent))) for i, s in enumerate(sets)]
+    links = jaccard_join.candidate_links(spark.createDataFrame(rows, "id long, segments array<long>, spare array<int>"))
+    found = {r.id: r.component for r in connected_components(links).collect()}
+    return [found.get(i, i) for i in range(len(sets))]
+
+
 @pytest.mark.parametrize("percent", [80, 90])
-def test_sets_at_the_threshold_share_a_key(percent):
+def test_sets_at_the_threshold_are_candidates(spark, percent):
     draw = np.random.default_rng(7)
+    sets = []
     for union in [1, 4, 5, 9, 10, 11, 19, 20, 21, 33, 64, 100, 129, 300, 1000]:
         for _ in range(40):
             grams = draw.integers(0, 1 << 64, union, dtype=np.uint64)
             common = -(-percent * union // 100)
             cut = int(draw.integers(common, union + 1))
-            a, b = np.sort(grams[:cut]), np.sort(np.concatenate((grams[:common], grams[cut:])))
-            assert np.intersect1d(jaccard_join.segment_keys(a, percent), jaccard_join.segment_keys(b, percent)).size
+            sets += [np.sort(grams[:cut]), np.sort(np.concatenate((grams[:common], grams[cut:])))]
+    group = candidate_groups(spark, sets, percent)
+    assert group[::2] == group[1::2]
+
+
+def test_no_pair_of_middling_size_is_missed():
+    draw = np.random.default_rng(8)
+    for _ in range(3000):
+        grams = draw.integers(0, 1 << 64, 121, dtype=np.uint64)
+        a, b = np.sort(grams[:115]), np.sort(np.concatenate((grams[:109], grams[115:])))
+        assert np.intersect1d(jaccard_join.segment_keys(a, 90)[0], jaccard_join.segment_keys(b, 90)[0]).size
 
 
-def test_texts_that_share_a_passage_are_no_candidates():
+def test_texts_that_share_a_passage_are_no_candidates(spark):
     draw = np.random.default_rng(7)
     passage = draw.integers(0, 1 << 64, 30, dtype=np.uint64)
     sets = [np.sort(np.concatenate((passage, draw.integers(0, 1 << 64, 90, dtype=np.uint64)))) for _ in range(300)]
-    keys = np.concatenate([np.unique(jaccard_join.segment_keys(s, 80)) for s in sets])
-    assert len(np.unique(keys)) > 0.99 * len(keys)
+    assert candidate_groups(spark, sets, 80) == list(range(300))
 
 
 def test_components_of_chains_and_stars(spark):
