@@ -6,7 +6,8 @@ score negative; the weights come from labelled pages, which mark their main text
 with an ``article`` or ``main`` element. One pass over the sequence finds the
 contiguous run of the highest total, which is the page's content region.
 Boilerplate inside the region (an advert between paragraphs, reader comments) is
-left out, and the rest is returned block by block.
+left out, and the rest is returned block by block. A container whose name sounds
+like boilerplate counts as such unless the labelled pages show main text in it.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ _CONTAINERS = frozenset("html head body main article section div nav header foot
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr pre hr figcaption address caption".split())
 _MAIN = frozenset(("article", "main"))
 _BOILERPLATE_ELEMENTS = frozenset("head nav footer aside form dialog".split())
-#: Words in a class, id or role that mark menus, notices, adverts, forms and comments.
+#: Elements that hold the page or its main text, whatever they are called: <body class="has-sidebar"> is no sidebar.
+_NEVER_BOILERPLATE = _MAIN | {"html", "body"}
+#: Words in a class, id or role that suggest menus, notices, adverts, forms and comments.
 _BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer form"
     " login masthead menu nav navbar navigation newsletter notice popup promo promotion related replies search share sharing sidebar signup"
@@ -48,6 +51,9 @@ _BOILERPLATE_WORDS = frozenset(
 MOST_FEATURES = 5000
 #: Bounds of a word's weight, and the least cost of a tag.
 STRONGEST, LEAST_COST = 4.0, 0.02
+#: How far a name that sounds like boilerplate lowers a container's log odds of holding main text,
+#: and the words without a tag between them that count as running text there.
+SUSPICION, RUNNING_WORDS = 2.0, 10
 
 
 class Piece(NamedTuple):
@@ -59,6 +65,10 @@ class Piece(NamedTuple):
     block: int
     main: bool
     boilerplate: bool
+    #: Containers around that sound like boilerplate, each with the depth at which it began.
+    suspects: tuple[tuple[str, int], ...]
+    #: 2 in an article, 1 only in a main element, 0 in neither.
+    depth: int
 
 
 class _Open(NamedTuple):
@@ -66,11 +76,17 @@ class _Open(NamedTuple):
     feature: str
     main: bool
     boilerplate: bool
+    suspects: tuple[tuple[str, int], ...]
+    depth: int
 
 
-def pieces(page: str) -> Iterator[Piece]:
-    """Tags and texts of a page in order. Unclosed elements end with the container around them."""
-    stack = [_Open("", "page", False, False)]
+def pieces(page: str, weights: dict[str, float] | None = None) -> Iterator[Piece]:
+    """Tags and texts of a page in order. Unclosed elements end with the container around them.
+
+    With ``weights``, containers that sound like boilerplate are boilerplate where
+    their weight is below zero or unknown; without, only elements decide.
+    """
+    stack = [_Open("", "page", False, False, (), 0)]
     block = 0
     for token in _TOKEN.finditer(page):
         tag = token[2]
@@ -79,7 +95,7 @@ def pieces(page: str) -> Iterator[Piece]:
             if token[1] or raw.startswith("<!--"):
                 continue
             text, top = html.unescape(raw), stack[-1]
-            yield Piece(top.feature, text, len(text.split()), block, top.main, top.boilerplate)
+            yield Piece(top.feature, text, len(text.split()), block, top.main, top.boilerplate, top.suspects, top.depth)
             continue
         found = _NAME.match(tag)
         if not found:
@@ -96,9 +112,28 @@ def pieces(page: str) -> Iterator[Piece]:
                 labels = [w for m in _NAMED.findall(tag) for w in re.split(r"[\s_-]+", "".join(m).lower()) if w]
                 above = stack[-1]
                 main = above.main or name in _MAIN
-                outside = name in _BOILERPLATE_ELEMENTS or name == "header" and not main or any(w in _BOILERPLATE_WORDS for w in labels)
-                stack.append(_Open(name, ".".join([name, *labels[:1]]), main, above.boilerplate or outside))
-        yield Piece(f"<{name}>", " " if name == "br" or name in ("td", "th") else "", 0, block, stack[-1].main, stack[-1].boilerplate)
+                outside = name in _BOILERPLATE_ELEMENTS or name == "header" and not main
+                suspects = above.suspects
+                if name not in _NEVER_BOILERPLATE and any(w in _BOILERPLATE_WORDS for w in labels):
+                    suspect = " ".join(["?", name, *labels])
+                    suspects = (*suspects, (suspect, above.depth))
+                    outside = outside or weights is not None and weights.get(suspect, -SUSPICION) < 0
+                depth = max(above.depth, 2 if name == "article" else int(main))
+                stack.append(_Open(name, ".".join([name, *labels[:1]]), main, above.boilerplate or outside, suspects, depth))
+        yield Piece(f"<{name}>", " " if name == "br" or name in ("td", "th") else "", 0, block, stack[-1].main, stack[-1].boilerplate, stack[-1].suspects, stack[-1].depth)
+
+
+def _count_suspects(read: list[Piece], inside: dict[str, int], total: dict[str, int]) -> None:
+    """Count the words in containers that sound like boilerplate, and those that are running main text.
+
+    Where a page has an article elsewhere, only what began inside an article can
+    be main text: comments are often articles too, and stand in the main element.
+    """
+    least = max((p.depth for p in read if p.words and not p.suspects), default=0)
+    for p in read:
+        for suspect, depth in p.suspects if p.words else ():
+            total[suspect] += p.words
+            inside[suspect] += p.words * (p.words >= RUNNING_WORDS and p.main and not p.boilerplate and depth >= least)
 
 
 def learn_weights(pages: DataFrame, column: str = "html") -> dict[str, float]:
@@ -119,6 +154,7 @@ def learn_weights(pages: DataFrame, column: str = "html") -> dict[str, float]:
                         n = p.words or p.feature[0] == "<"
                         total[p.feature] += n
                         inside[p.feature] += n * (p.main and not p.boilerplate)
+                    _count_suspects(read, inside, total)
             yield pa.RecordBatch.from_pydict({"feature": list(total), "inside": [inside[f] for f in total], "total": list(total.values())}, schema=pa.schema([("feature", pa.string()), ("inside", pa.int64()), ("total", pa.int64())]))
 
     counted = pages.select(F.col(column).alias("html")).where("html is not null").mapInArrow(run, "feature string, inside long, total long")
@@ -127,7 +163,7 @@ def learn_weights(pages: DataFrame, column: str = "html") -> dict[str, float]:
     for row in sums.collect():
         odds = math.log((row.inside + 0.5) / (row.total - row.inside + 0.5))
         odds = max(-STRONGEST, min(STRONGEST, odds))
-        weights[row.feature] = min(odds, -LEAST_COST) if row.feature[0] == "<" else odds
+        weights[row.feature] = min(odds, -LEAST_COST) if row.feature[0] == "<" else odds - SUSPICION * (row.feature[0] == "?")
     return weights
 
 
@@ -145,7 +181,7 @@ def content_region(scores: list[float]) -> tuple[int, int]:
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Blocks of the content region in page order, joined by an empty line; empty when there is none."""
-    read = list(pieces(page or ""))
+    read = list(pieces(page or "", weights))
     # Words in elements that no labelled page has count as text. Where a page marks
     # its main text itself, boilerplate between the paragraphs doesn't divide it.
     scores = []

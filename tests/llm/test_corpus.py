@@ -186,6 +186,22 @@ def test_main_text_of_pages(spark):
     assert got == {1: f"One\n\n{blocks}", 2: "", 3: "", 4: "", 5: f"A somewhat longer heading\n\n{blocks} words of a page that has no article.".replace("Last. w", "Last w")}
 
 
+def test_names_alone_do_not_lose_main_text(spark):
+    text = "The main text of this page has a few more words than its menu does."
+    share = '<div class="share">Share this</div>'
+    bodies = [
+        f'<body class="has-sidebar"><article><p>{text}</p>{share}</article><div class="sidebar">Other pages</div>',
+        f'<body class="no-sidebar"><main class="search-results"><p>{text}</p></main>',
+        f'<body><article><p>{text}</p><section id="related-work"><p>{text}</p></section></article>',
+        f'<body><div class="with-sidebar"><article><p>{text}</p></article></div>',
+        f'<body><main><article><p>{text}</p></article><section class="comments"><article><p>I say: {text}</p></article></section></main>',
+        f'<body class="has-sidebar"><div class="text"><p>{text}</p></div><div class="sidebar">Other pages</div>',
+    ]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id int, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages, html_text.learn_weights(pages)).collect()}
+    assert got == {i: f"{text}\n\n{text}" if i == 2 else text for i in range(len(bodies))}
+
+
 def test_content_region_is_the_best_run():
     draw = random.Random(4)
     for _ in range(200):
