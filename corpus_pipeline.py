@@ -16,7 +16,7 @@ from gaugeflow.sources.tables import read_named
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text is in one of the labelled languages; texts without letters go."""
+    """Keep documents whose text has letters; those of a language without labels count as the labelled one they are closest to."""
     prototypes = language_id.learn_prototypes(docs)
     found = language_id.identify_language(set_apart(docs, "text"), prototypes, "whole")
     return put_back(found.where(F.col("lang_pred") != language_id.UNKNOWN), docs.columns, "text")
