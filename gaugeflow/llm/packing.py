@@ -2,12 +2,14 @@
 
 Pieces are placed longest first, each into the open sequence it fills best. If
 none has room, a new one is opened, of the length that costs least for each
-token it can still be filled with. In the end every sequence shrinks to the
+token that the remaining pieces fill in it, by a trial. In the end every sequence shrinks to the
 shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,13 +21,27 @@ from gaugeflow.llm.words import saved
 GROUP_ROWS = 20_000
 
 
+def filled(capacity: int, lengths: int, count: dict[int, int]) -> int:
+    """Tokens that go into ``capacity``, longest pieces first; bit i of ``lengths`` is set while ``count[i]`` is above zero."""
+    room = capacity
+    while fitting := lengths & ((2 << room) - 1):
+        length = fitting.bit_length() - 1
+        room -= length * min(count[length], room // length)
+        lengths = fitting ^ (1 << length)
+    return capacity - room
+
+
 def best_fit(lengths: list[int], capacities: list[int], costs: list[float]) -> tuple[list[int], list[int]]:
     """The bin of each length (given longest first, none above the largest capacity) and each bin's final capacity."""
-    left = sum(lengths)
+    count = dict(Counter(lengths))  # pieces still to be placed
+    remaining = sum(1 << length for length in count)
     room: dict[int, list[int]] = {}  # free space -> open bins with so much
     free = 0  # bit i is set while room[i] has a bin
     bins, sizes, spare = [], [], []
     for length in lengths:
+        count[length] -= 1
+        if not count[length]:
+            remaining ^= 1 << length
         fitting = free >> length
         if fitting:
             space = length + (fitting & -fitting).bit_length() - 1
@@ -33,12 +49,10 @@ def best_fit(lengths: list[int], capacities: list[int], costs: list[float]) -> t
             if not room[space]:
                 free ^= 1 << space
         else:
-            fill = [min(c, left) for c in capacities]
-            cheapest = min((cost / full, -c, c) for c, cost, full in zip(capacities, costs, fill) if c >= length)
+            cheapest = min((cost / (length + filled(c - length, remaining, count)), -c, c) for c, cost in zip(capacities, costs) if c >= length)
             chosen, space = len(sizes), cheapest[2]
             sizes.append(space)
             spare.append(space)
-        left -= length
         space -= length
         spare[chosen] = space
         room.setdefault(space, []).append(chosen)

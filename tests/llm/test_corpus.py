@@ -173,6 +173,12 @@ def test_packing_covers_every_token_once(spark):
     assert packing.pack_sequences(df.where("false"), "doc_id", "n", {128: 1.0}).count() == 0
 
 
+def test_sequences_are_as_long_as_their_pieces_need():
+    lengths = [600] * 300
+    bins, capacity = packing.best_fit(lengths, [1024, 2048], [1024.0, 2048 * 1.02])
+    assert len(capacity) == 100 and sum(capacity) < 1.14 * sum(lengths)
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title><script>x='</p>'</script></head><body><nav><ul><li><a href=/>Menu item</a></ul></nav>"
