@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from gaugeflow.rules import READING_FIELDS, READING_SCHEMA
 
@@ -23,14 +23,22 @@ def parse_payload(column: Column | str, schema: StructType = READING_SCHEMA) ->
     a struct of nulls.
     """
     text = _col(column)
-    # Spark's JSON reader stops after the first value. Read as the only element
-    # of an array, a body with more text behind its object fails as a whole.
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), {"mode": "PERMISSIVE"})
     nothing = F.from_json(F.lit("{}"), schema)
-    only = F.transform(F.array(elements), lambda found: F.when(F.size(found) == 1, F.coalesce(found[0], nothing)).otherwise(nothing))
+    only = F.transform(F.array(sole_element(text, schema)), lambda found: F.coalesce(found, nothing))
     return F.when(text != "", only[0])
 
 
+def sole_element(text: Column, kind: DataType) -> Column:
+    """The one JSON object that ``text`` holds; null when it holds anything before or behind it.
+
+    Spark's JSON reader stops after the first value. The text is therefore read
+    as the first of two array elements: more text behind the object, a closing
+    bracket included, leaves an array of another length or none.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(kind), {"mode": "PERMISSIVE"})
+    return F.transform(F.array(elements), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+
+
 def parse_readings_array(column: Column | str, schema: StructType = READING_SCHEMA) -> Column:
     """Parse one landed line the way the JSON file source reads it.
 

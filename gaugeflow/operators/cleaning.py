@@ -153,12 +153,11 @@ def bad_timestamp_forms(df: DataFrame, rules: SensorRules = DEFAULT_RULES) -> Da
     )
 
 
-# Made-up readings that between them meet every check: one good, one with no
-# building, one too cold, one whose day does not exist, one of a kind without a range.
+# Made-up readings: two good ones, one with no device, one too humid, one whose day does not exist.
 SELF_CHECK_READINGS = (
     ("2026-03-01T00:00:00+01", "probe-a", "North", None, "humidity", 100.0, "%"),
-    ("2026-03-01T00:00:00Z", "probe-b", None, 0, "humidity", 40.0, "%"),
-    ("2026-03-01T00:00:00Z", "probe-c", "North", 0, "temperature", -40.5, "°C"),
+    ("2026-03-01T00:00:00Z", None, "North", 0, "humidity", 40.0, "%"),
+    ("2026-03-01T00:00:00Z", "probe-c", "North", 0, "humidity", 100.5, "%"),
     ("2026-02-30T00:00:00Z", "probe-d", "North", 0, "co2", 500.0, "ppm"),
     ("2026-03-01T00:00:00Z", "probe-e", "North", 0, "light", -1.0, "lx"),
 )

@@ -13,7 +13,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
+from gaugeflow.functions.payload import sole_element
 from gaugeflow.rules import DEFAULT_RANGES, READING_FIELDS
 from gaugeflow.streaming.workspace import fresh_location
 
@@ -118,9 +120,7 @@ def unexpected_payload_fields(messages: DataFrame, expected: Iterable[str] = REA
     which the share's denominator is read back.
     """
     text = F.col("value").cast("string")
-    # As the only element of an array, a body with text after its object fails to parse.
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"mode": "PERMISSIVE"})
-    fields = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    fields = sole_element(text, MapType(StringType(), StringType()))
     # A body that is not one object gives null and explodes to no rows, so no
     # separate null test (which Catalyst would turn into a second parse).
     one_object = F.is_valid_utf8(text) & text.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")

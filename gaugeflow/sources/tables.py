@@ -62,6 +62,12 @@ def append_to_table(
     return writer.start(path)
 
 
+def committed_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether a stream keeps this table's list of files, so that readers see nothing that a batch appends."""
+    log = spark._jvm.org.apache.hadoop.fs.Path(path, "_spark_metadata")
+    return log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log)
+
+
 def write_new_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Write ``df`` as a new table; fails if something already exists at ``path``."""
     df.write.format(fmt).mode("errorifexists").save(path)

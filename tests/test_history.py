@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import history, reports
 from gaugeflow.operators.messages import clean_messages
 from gaugeflow.sources.tables import read_table, write_new_table
+from gaugeflow.sources.topic import envelope_stream
+from gaugeflow.streaming.jobs import BOUNDED, ingest_messages, run_to_end
 from tests.rows import UTC, envelopes
 
 T0 = dt.datetime(2026, 9, 1, tzinfo=UTC)
@@ -51,6 +54,15 @@ def test_gap_repair_appends_missing_valid_messages_once(spark, tmp_path):
     assert sorted(r.offset for r in read_table(spark, table, "parquet").collect()) == [0, 2, 3, 4]
 
 
+def test_gap_repair_refuses_a_table_that_a_stream_lists(spark, tmp_path):
+    topic = envelopes(spark, ["{}"])
+    staged, table = str(tmp_path / "staged"), str(tmp_path / "silver")
+    topic.write.parquet(staged)
+    run_to_end(ingest_messages(envelope_stream(spark, staged), table, str(tmp_path / "ck"), fmt="parquet", trigger=BOUNDED))
+    with pytest.raises(ValueError, match="commit log"):
+        history.repair_gaps(topic, table, fmt="parquet")
+
+
 def test_latest_keeps_rows_without_a_time_when_few_have_one(spark):
     rows = spark.createDataFrame([(1, T0), (2, None), (3, None)], "id int, ingest_time timestamp")
     assert [r.id for r in reports.latest(rows, 3, ties=[F.col("id")], narrow=["ingest_time", "id"]).collect()] == [1, 2, 3]

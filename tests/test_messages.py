@@ -75,6 +75,13 @@ def test_null_and_empty_bodies_parse_to_a_null_reading(spark):
     assert rows[2] is not None and all(v is None for v in rows[2])
 
 
+def test_text_around_the_object_spoils_the_whole_body(spark):
+    bodies = [GOOD + "]", GOOD + "," + GOOD, GOOD + " x", GOOD + "]]", "[" + GOOD, GOOD + "}", GOOD + ",", "7", "null", " " + GOOD + "\n"]
+    rows = {r.offset: r.reading for r in parsed_readings(envelopes(spark, bodies)).collect()}
+    assert [i for i, r in rows.items() if r and r.device_id] == [9]
+    assert all(r is not None for r in rows.values())
+
+
 def test_lineage_is_passed_through_unchecked(spark):
     env = envelopes(spark, [GOOD, GOOD, None], keys=[None, b"gw-001", b"sensor-001"])
     out = clean_messages(env).orderBy("offset").collect()
