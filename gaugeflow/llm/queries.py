@@ -9,12 +9,14 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import decontamination, html_text, jaccard_join, language_id, licences, packing, sharding, substring_dedup, token_counts, vector_search
+from gaugeflow.llm import decontamination, fill_in_middle, html_text, jaccard_join, language_id, licences, packing, sharding, source_mix, substring_dedup, token_alignment, token_counts, vector_search
+from gaugeflow.llm.words import saved
 from gaugeflow.sources.tables import read_named
 
 #: Permitted training sequence lengths with the cost of one sequence: attention makes a token of a longer one dearer.
@@ -121,3 +123,35 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents linked by a Jaccard similarity of 0.9 or more over three-word shingles."""
     return jaccard_join.similar_texts(read_named(spark, folder, "documents"), n=3, percent=90)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources takes of every document: half as many again as there are, weighed 3, 1, 2, 3 and so on by source name."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    documents = saved(read_named(spark, folder, "documents").select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size")), "sizes")
+    by_name = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = documents.select("source").distinct().select("source", F.element_at(F.array(F.lit(2), F.lit(3), F.lit(1)), by_name % 3 + 1).alias("weight"))
+    mix = source_mix.mix_sources(documents, weights, "doc_id", "source", "size")
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the new text and of the old one restored from it."""
+    documents = read_named(spark, folder, "documents").select("doc_id", "text")
+    pieces = fill_in_middle.rearrange(documents, "doc_id", F.concat(F.lit("1:"), F.col("doc_id").cast("string")))
+    return fill_in_middle.text_digests(fill_in_middle.restore(pieces)).select(
+        F.col("key").alias("doc_id"), F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.col("rearranged_sha256").alias("output_sha256"), F.col("sha256").alias("restored_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary line up in every document, and how usual its linked tokens are."""
+    documents = read_named(spark, folder, "documents").select("doc_id", "text")
+    byte_level = partial(token_alignment.byte_ranks, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    aligned = token_alignment.align_tokens(documents, byte_level, partial(token_alignment.sentence_pieces, tokenizer_file()))
+    digest = F.coalesce(F.sha2(F.col("groups").cast("binary"), 256), F.lit(""))
+    scored = token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    return scored.select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
