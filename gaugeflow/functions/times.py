@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeflow.rules import DEFAULT_TIME_PATTERN, DEFAULT_TIME_SHAPE
+from gaugeflow.rules import DEFAULT_TIME_PATTERN, DEFAULT_TIME_SHAPE, TimeForm
 
 ClockLike = Column | str | dt.datetime | None
 
@@ -22,19 +22,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def event_time(column: Column | str, extra_patterns: Sequence[str] = ()) -> Column:
+def event_time(column: Column | str, extra_forms: Sequence[TimeForm] = ()) -> Column:
     """Parse reading text into an instant; anything not in the accepted form is null.
 
     The default form is ``yyyy-MM-dd'T'HH:mm:ss`` followed by ``Z``, ``+HH`` or
     ``+HHMM``; impossible dates fail. ``try_to_timestamp`` is used so that a
     bad value never raises under ANSI mode, and the shape is checked first so
-    the parser only ever sees text of the accepted form. ``extra_patterns``
-    are tried in order after the default.
+    the parser only ever sees text of the accepted form. Text of one of the
+    ``extra_forms`` is parsed by that form's pattern.
     """
     text = _col(column)
     parsed = F.when(text.rlike(DEFAULT_TIME_SHAPE), F.try_to_timestamp(text, F.lit(DEFAULT_TIME_PATTERN)))
-    if extra_patterns:
-        parsed = F.coalesce(parsed, *[F.try_to_timestamp(text, F.lit(p)) for p in extra_patterns])
+    for form in extra_forms:
+        parsed = parsed.when(text.rlike(form.shape), F.try_to_timestamp(text, F.lit(form.pattern)))
     return parsed
 
 

@@ -60,7 +60,7 @@ def within_ranges(
 
 def with_event_time(df: DataFrame, rules: SensorRules = DEFAULT_RULES, text: str = "timestamp") -> DataFrame:
     """Add ``event_time`` parsed from the timestamp text."""
-    return df.withColumn("event_time", event_time(text, rules.extra_time_patterns))
+    return df.withColumn("event_time", event_time(text, rules.extra_time_forms))
 
 
 def stamp(df: DataFrame, clock: ClockLike = None) -> DataFrame:
@@ -89,9 +89,13 @@ def clean_readings(df: DataFrame, rules: SensorRules = DEFAULT_RULES, clock: Clo
     Never adds rows, and the result of a stream split into micro-batches is
     the union of the per-batch results, because no step looks across rows.
     """
-    parsed = with_event_time(df, rules)
-    kept = parsed.where(all_present(rules.required)).where(in_range(rules.ranges))
-    return project(stamp(kept, clock), BRONZE_COLUMNS)
+    return valid_rows(with_event_time(df, rules), BRONZE_COLUMNS, rules, clock)
+
+
+def valid_rows(timed: DataFrame, columns: Sequence[str], rules: SensorRules = DEFAULT_RULES, clock: ClockLike = None) -> DataFrame:
+    """The valid rows of a frame that already has ``event_time``, stamped, with these columns."""
+    kept = timed.where(all_present(rules.required)).where(in_range(rules.ranges))
+    return project(stamp(kept, clock), columns)
 
 
 def rejection_reason(rules: SensorRules = DEFAULT_RULES) -> Column:
@@ -109,10 +113,13 @@ def rejected_readings(df: DataFrame, rules: SensorRules = DEFAULT_RULES) -> Data
 
     Together with the Bronze rows they make up the input exactly.
     """
-    reason = rejection_reason(rules)
+    return invalid_rows(with_event_time(df, rules), rules)
+
+
+def invalid_rows(timed: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
+    """The readings of a frame that already has ``event_time`` which are not valid, with the first failed check."""
     return (
-        with_event_time(df, rules)
-        .withColumn("reason", reason)
+        timed.withColumn("reason", rejection_reason(rules))
         .where(F.col("reason").isNotNull())
         .select(*[F.col(c) for c in READING_FIELDS], "reason")
     )

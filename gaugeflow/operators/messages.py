@@ -23,6 +23,7 @@ from gaugeflow.operators.cleaning import (
     in_range,
     project,
     stamp,
+    valid_rows,
     with_event_time,
 )
 from gaugeflow.rules import (
@@ -84,18 +85,20 @@ def messages_to_silver_rows(df: DataFrame, rules: SensorRules = DEFAULT_RULES, c
 
 def clean_messages(df: DataFrame, rules: SensorRules = DEFAULT_RULES, clock: ClockLike = None) -> DataFrame:
     """Envelopes to Silver rows: decode, parse once, derive times, drop invalid readings."""
-    parsed = with_event_time(payload_columns(df, rules), rules)
-    kept = parsed.where(all_present(rules.required)).where(in_range(rules.ranges))
-    return project(stamp(kept, clock), SILVER_COLUMNS)
+    return valid_rows(parsed_messages(df, rules), SILVER_COLUMNS, rules, clock)
+
+
+def parsed_messages(df: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
+    """Envelopes to lineage, parsed reading fields and event time."""
+    return with_event_time(payload_columns(df, rules), rules)
 
 
 def _any_field_present(fields: tuple[str, ...] = READING_FIELDS) -> Column:
     return reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in fields])
 
 
-def message_checks(df: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
-    """Each message's lineage with its stage flags: readable, timestamp_ok, required_ok, in_range."""
-    parsed = with_event_time(payload_columns(df, rules), rules)
+def message_checks(parsed: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
+    """Each parsed message's lineage with its stage flags: readable, timestamp_ok, required_ok, in_range."""
     others = [c for c in rules.required if c != "event_time"]
     return parsed.select(
         *[F.col(c) for c in ENVELOPE_LINEAGE],
@@ -113,7 +116,12 @@ def rejected_messages(df: DataFrame, rules: SensorRules = DEFAULT_RULES) -> Data
     missing_field, out_of_range. With Silver's positions these cover every
     message, disjointly.
     """
-    checks = message_checks(df, rules)
+    return invalid_messages(parsed_messages(df, rules), rules).drop("kafka_timestamp")
+
+
+def invalid_messages(parsed: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
+    """Like ``rejected_messages``, from parsed messages and with their send time, so that they can still become Silver rows."""
+    checks = message_checks(parsed, rules)
     reason = (
         F.when(~F.col("readable"), F.lit(UNREADABLE))
         .when(~F.col("timestamp_ok"), F.lit(BAD_TIMESTAMP))
@@ -123,13 +131,13 @@ def rejected_messages(df: DataFrame, rules: SensorRules = DEFAULT_RULES) -> Data
     return (
         checks.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .select("topic", "partition", "offset", "kafka_key", "raw_json", "reason")
+        .select("topic", "partition", "offset", "kafka_key", "raw_json", "reason", "kafka_timestamp")
     )
 
 
 def funnel_counts(df: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:
     """One row counting messages that survive each validation stage, in one pass."""
-    checks = message_checks(df, rules)
+    checks = message_checks(parsed_messages(df, rules), rules)
     readable = F.col("readable")
     ts_ok = readable & F.col("timestamp_ok")
     req_ok = ts_ok & F.col("required_ok")

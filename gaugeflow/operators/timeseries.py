@@ -60,6 +60,12 @@ def hourly_partials(rows: DataFrame) -> DataFrame:
     )
 
 
+def merged_partials(partials: DataFrame) -> DataFrame:
+    """Partials of different readings, several for one window, as one for each window."""
+    sums = [F.sum(c).alias(c) for c in ("readings", "value_sum", "values")]
+    return partials.groupBy(*HOURLY_KEYS, "window_end").agg(*sums, F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))
+
+
 def hourly_from_partials(partials: DataFrame) -> DataFrame:
     avg = F.when(F.col("values") > 0, F.col("value_sum") / F.col("values"))
     return partials.select(*HOURLY_KEYS, "window_end", "readings", "min_value", "max_value", avg.alias("avg_value"))

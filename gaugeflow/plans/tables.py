@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.times import event_time, iso_utc
-from gaugeflow.operators import cleaning, history, lines, messages, monitoring, positions, profile, reports, timeseries
+from gaugeflow.operators import alerts, cleaning, history, lines, messages, monitoring, positions, profile, reports, timeseries
 from gaugeflow.rules import DEFAULT_TOPIC, POSITION_COLUMNS
 from gaugeflow.sources.tables import read_named, read_table, write_keyed, write_new_table
 from gaugeflow.streaming.workspace import fresh_location
@@ -327,3 +327,7 @@ def device_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per device and UTC day of send time in Silver, replays counted once."""
     return timeseries.daily_volume(_t(spark, folder, "silver_readings"))
 
+
+def co2_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each device's CO2 stayed above 1000 in Silver, with the peak and the reading that ended it."""
+    return alerts.alerts(_t(spark, folder, "silver_readings"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql.types import (
     BinaryType,
@@ -69,6 +70,18 @@ DEFAULT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
 # parser would tolerate (lower-case z, five-digit years) are rejected too.
 DEFAULT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}([0-9]{2})?)$"
 
+
+
+class TimeForm(NamedTuple):
+    """A form of timestamp text: a regular expression for its shape, and the pattern that parses it."""
+
+    shape: str
+    pattern: str
+
+
+# The accepted form with a colon in the zone, as in +02:00, which the default rejects.
+COLON_OFFSET = TimeForm(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$", "yyyy-MM-dd'T'HH:mm:ssXXX")
+
 # Inclusive value bounds per reading type; types are matched exactly and any
 # other type passes whatever its value.
 DEFAULT_RANGES = MappingProxyType(
@@ -91,18 +104,18 @@ PRODUCER_OPTIONS = MappingProxyType({"kafka.acks": "all", "kafka.retries": "5",
 class SensorRules:
     """Everything that decides whether a reading is valid.
 
-    ``extra_time_patterns`` are tried, in order, after the default form when
-    the default does not parse. ``ranges`` maps a type name to inclusive
+    Text that does not have the default form of a time may have one of
+    ``extra_time_forms``. ``ranges`` maps a type name to inclusive
     (low, high) bounds.
     """
 
     schema: StructType = READING_SCHEMA
-    extra_time_patterns: tuple[str, ...] = ()
+    extra_time_forms: tuple[TimeForm, ...] = ()
     required: tuple[str, ...] = REQUIRED_COLUMNS
     ranges: Mapping[str, tuple[float, float]] = field(default_factory=lambda: DEFAULT_RANGES)
 
     def with_ranges(self, ranges: Mapping[str, tuple[float, float]]) -> SensorRules:
-        return SensorRules(self.schema, self.extra_time_patterns, self.required, MappingProxyType(dict(ranges)))
+        return replace(self, ranges=MappingProxyType(dict(ranges)))
 
 
 DEFAULT_RULES = SensorRules()

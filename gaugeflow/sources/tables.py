@@ -73,6 +73,19 @@ def write_new_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None
     df.write.format(fmt).mode("errorifexists").save(path)
 
 
+def write_part(df: DataFrame, path: str, fmt: str, part: int, writer: str) -> None:
+    """Append ``df`` to the table at ``path`` as part number ``part`` of ``writer``; writing the same part again adds nothing.
+
+    Delta skips a part that it has already committed. Other formats get one
+    folder per part, which is replaced, and which readers see as the column
+    ``batch_id``.
+    """
+    if fmt == "delta":
+        df.write.format("delta").mode("append").option("txnAppId", writer).option("txnVersion", part).save(path)
+    else:
+        df.write.format(fmt).mode("overwrite").save(f"{path}/batch_id={writer}-{part}")
+
+
 def table_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the table's data files, from file metadata only (contents are not read)."""
     files = (

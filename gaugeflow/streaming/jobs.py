@@ -18,23 +18,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.functions.times import ClockLike
-from gaugeflow.operators.cleaning import clean_readings, rejected_readings, self_check
-from gaugeflow.operators.messages import clean_messages, rejected_messages
-from gaugeflow.rules import DEFAULT_RULES, SensorRules
+from gaugeflow.operators.cleaning import clean_readings, invalid_rows, self_check, valid_rows, with_event_time
+from gaugeflow.operators.messages import clean_messages, invalid_messages, parsed_messages
+from gaugeflow.rules import BRONZE_COLUMNS, DEFAULT_RULES, SILVER_COLUMNS, SensorRules
 from gaugeflow.sources.files import EVERY_AGE, json_stream
-from gaugeflow.sources.tables import DEFAULT_FORMAT, append_to_table, read_table, trigger_kwargs
+from gaugeflow.sources.tables import DEFAULT_FORMAT, append_to_table, trigger_kwargs, write_part
 
 BOUNDED = {"availableNow": True}
-# Up to this many topic partitions per batch, the offset ranges read back from
-# the positions table are one filter pushed into the scan; beyond it they are
-# a broadcast join (one row per topic partition).
-RANGE_FILTER_LIMIT = 256
 
 
 def ingest_files(
@@ -64,9 +59,9 @@ def ingest_files(
     if quarantine is None:
         return append_to_table(clean_readings(raw, rules, clock), table, checkpoint, fmt, trigger)
     return _split_sink(
-        raw,
-        lambda b: clean_readings(b, rules, clock),
-        lambda b: rejected_readings(b, rules),
+        with_event_time(raw, rules),
+        lambda b: valid_rows(b, BRONZE_COLUMNS, rules, clock),
+        lambda b: invalid_rows(b, rules),
         table,
         quarantine,
         checkpoint,
@@ -94,9 +89,9 @@ def ingest_messages(
     if quarantine is None:
         return append_to_table(clean_messages(envelopes, rules, clock), table, checkpoint, fmt, trigger)
     return _split_sink(
-        envelopes,
-        lambda b: clean_messages(b, rules, clock),
-        lambda b: rejected_messages(b, rules),
+        parsed_messages(envelopes, rules),
+        lambda b: valid_rows(b, SILVER_COLUMNS, rules, clock),
+        lambda b: invalid_messages(b, rules),
         table,
         quarantine,
         checkpoint,
@@ -122,15 +117,6 @@ def ingest_readings(
     return append_to_table(clean_readings(stream, rules, clock), table, checkpoint, fmt, trigger)
 
 
-def _write_batch(df: DataFrame, path: str, fmt: str, batch_id: int | str, app_id: str) -> None:
-    if fmt == "delta":
-        # Delta skips a (txnAppId, txnVersion) pair it has already committed.
-        df.write.format("delta").mode("append").option("txnAppId", app_id).option("txnVersion", batch_id).save(path)
-    else:
-        # One folder per batch id, overwritten on replay: idempotent appends.
-        df.write.format(fmt).mode("overwrite").save(f"{path}/batch_id={batch_id}")
-
-
 def _split_sink(
     stream: DataFrame,
     keep: Callable[[DataFrame], DataFrame],
@@ -142,14 +128,13 @@ def _split_sink(
     trigger: Mapping[str, object] | None,
 ) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Both outputs come from one read of the batch.
+        # Both outputs come from one read and one parse of the batch.
         batch = batch.persist()
         try:
             # The query's id lives in its checkpoint: a new checkpoint, which counts batches from 0 again, replaces nothing.
             run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            name = batch_id if fmt == "delta" else f"{run}-{batch_id}"
-            _write_batch(keep(batch), table, fmt, name, f"{run}#kept")
-            _write_batch(reject(batch), quarantine, fmt, name, f"{run}#rejected")
+            write_part(keep(batch), table, fmt, batch_id, run)
+            write_part(reject(batch), quarantine, fmt, batch_id, run)
         finally:
             batch.unpersist()
 
@@ -227,95 +212,3 @@ def maintain_latest_state(
     if kwargs:
         writer = writer.trigger(**kwargs)
     return writer.start()
-
-
-def maintain_hourly_stats(
-    silver: DataFrame,
-    positions: str,
-    table: str,
-    checkpoint: str,
-    fmt: str = DEFAULT_FORMAT,
-    trigger: Mapping[str, object] | None = None,
-) -> StreamingQuery:
-    """Keep per-device, per-type hourly statistics current as Silver rows stream in.
-
-    No watermark: a late reading updates its window, however old. Replayed
-    copies must count once, so every micro-batch is reduced to one row per
-    message position and compared with the ``positions`` table of positions
-    counted by earlier batches; only the batch's own offset range of each
-    topic partition is read from it, so the work follows the batch, not the
-    table. New positions are recorded with their batch id, and a replayed
-    batch excludes its own earlier record, so it finds the same new positions
-    again. The windows they touch are then recomputed from the positions
-    table: on Delta those rows are replaced with ``MERGE``; a Parquet table
-    cannot be updated in place and is rewritten whole. Every step can be
-    repeated without changing the result. ``table`` keeps mergeable partial
-    columns; ``operators.timeseries.hourly_from_partials`` reports from them.
-    """
-    from gaugeflow.operators.positions import first_copies
-    from gaugeflow.operators.timeseries import HOURLY_COLUMNS, HOURLY_KEYS, hourly_partials
-    from gaugeflow.rules import POSITION_COLUMNS
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = (
-            first_copies(batch, [*POSITION_COLUMNS, "ingest_time", *HOURLY_COLUMNS])
-            .withColumn("window_start", F.window("event_time", "1 hour").getField("start"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .persist()
-        )
-        try:
-            new = firsts
-            ranges = firsts.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-            bounds = ranges.collect()  # one row per topic partition in this batch
-            if bounds and _exists(spark, positions, fmt):
-                earlier = read_table(spark, positions, fmt).where(F.col("batch_id") != batch_id)
-                if len(bounds) <= RANGE_FILTER_LIMIT:
-                    in_range = None
-                    for b in bounds:
-                        cond = (F.col("topic") == b.topic) & (F.col("partition") == b.partition) & F.col("offset").between(b.lo, b.hi)
-                        in_range = cond if in_range is None else in_range | cond
-                    earlier = earlier.where(in_range)
-                else:
-                    r = F.broadcast(ranges.withColumnRenamed("topic", "_t").withColumnRenamed("partition", "_p"))
-                    on = (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p")) & F.col("offset").between(F.col("lo"), F.col("hi"))
-                    earlier = earlier.join(r, on, "left_semi")
-                new = firsts.join(earlier.select(*POSITION_COLUMNS), list(POSITION_COLUMNS), "left_anti")
-            new = new.persist()
-            try:
-                _write_batch(new if fmt == "delta" else new.drop("batch_id"), positions, fmt, batch_id, f"{checkpoint}#positions")
-                counted = read_table(spark, positions, fmt)
-                if fmt == "delta":
-                    touched = new.select(*HOURLY_KEYS).distinct()
-                    fresh = hourly_partials(counted.join(touched, list(HOURLY_KEYS), "left_semi"))
-                    _replace_rows(spark, fresh, table, HOURLY_KEYS)
-                else:
-                    hourly_partials(counted).write.format(fmt).mode("overwrite").save(table)
-            finally:
-                new.unpersist()
-        finally:
-            firsts.unpersist()
-
-    writer = silver.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
-    kwargs = trigger_kwargs(trigger)
-    if kwargs:
-        writer = writer.trigger(**kwargs)
-    return writer.start()
-
-
-def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
-    try:
-        read_table(spark, path, fmt).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _replace_rows(spark: SparkSession, rows: DataFrame, table: str, keys: tuple[str, ...]) -> None:
-    """Upsert ``rows`` into a Delta table by ``keys``, replacing matched rows whole."""
-    from delta.tables import DeltaTable
-
-    if not DeltaTable.isDeltaTable(spark, table):
-        rows.limit(0).write.format("delta").save(table)
-    on = " AND ".join(f"t.`{k}` = s.`{k}`" for k in keys)
-    DeltaTable.forPath(spark, table).alias("t").merge(rows.alias("s"), on).whenMatchedUpdateAll().whenNotMatchedInsertAll().execute()

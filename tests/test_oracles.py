@@ -51,6 +51,7 @@ EXACT = [
     (plans.device_registry_join, "device_registry_join"),
     (plans.co2_floor_climate, "co2_floor_climate"),
     (plans.unusual_readings, "unusual_readings"),
+    (plans.co2_alerts, "co2_alerts"),
 ]
 
 

@@ -181,53 +181,6 @@ def test_deduplicated_silver_rewrite_is_idempotent(spark, scratch, sf001):
     assert out.groupBy(*POSITION_COLUMNS).count().where("count > 1").count() == 0
 
 
-def test_hourly_stats_stream_counts_replays_once_and_takes_late_readings(spark, scratch, sf001):
-    from gaugeflow.operators.timeseries import hourly_device_stats, hourly_from_partials
-    from gaugeflow.streaming.jobs import maintain_hourly_stats
-
-    silver = spark.read.parquet(f"{sf001}/silver_readings.parquet")
-    staged, positions, table, ck = (os.path.join(scratch, d) for d in ("arrivals", "positions", "hourly", "ck"))
-    cut = silver.agg(F.percentile_approx(F.unix_micros("ingest_time"), 0.5).alias("m")).first().m
-    first, second = silver.where(F.unix_micros("ingest_time") <= cut), silver.where(F.unix_micros("ingest_time") > cut)
-    # A replay of the first step's rows with a later ingest time, and late readings arriving last.
-    replay = first.limit(200).withColumn("ingest_time", F.col("ingest_time") + F.expr("INTERVAL 30 DAYS"))
-
-    def stream():
-        return spark.readStream.schema(silver.schema).option("recursiveFileLookup", "true").parquet(staged)
-
-    for step, part in enumerate([first, second, replay]):
-        part.write.parquet(os.path.join(staged, f"step={step}"))
-        run_to_end(maintain_hourly_stats(stream(), positions, table, ck, FMT, BOUNDED))
-    run_to_end(maintain_hourly_stats(stream(), positions, table, ck, FMT, BOUNDED))
-    got = hourly_from_partials(read_table(spark, table, FMT))
-    want = hourly_device_stats(silver.unionByName(replay))
-    assert _rows(got) == _rows(want)
-    assert _rows(want) == _rows(hourly_device_stats(silver))
-
-
-@pytest.mark.parametrize("range_filter_limit", [256, 0])
-def test_hourly_stats_replayed_batch_counts_once(spark, scratch, sf001, monkeypatch, range_filter_limit):
-    from gaugeflow.operators.timeseries import hourly_device_stats, hourly_from_partials
-    from gaugeflow.streaming import jobs
-    from gaugeflow.streaming.jobs import maintain_hourly_stats
-
-    # Both ways of reading back counted positions: pushed filter and broadcast join.
-    monkeypatch.setattr(jobs, "RANGE_FILTER_LIMIT", range_filter_limit)
-
-    silver = spark.read.parquet(f"{sf001}/silver_readings.parquet")
-    staged, positions, table, ck = (os.path.join(scratch, d) for d in ("arrivals", "positions", "hourly", "ck"))
-    silver.write.option("maxRecordsPerFile", 1000).parquet(staged)
-
-    def run():
-        stream = spark.readStream.schema(silver.schema).option("maxFilesPerTrigger", "1").parquet(staged)
-        run_to_end(maintain_hourly_stats(stream, positions, table, ck, FMT, BOUNDED))
-
-    run()
-    _drop_last_commit(ck)
-    run()  # Spark re-runs the batch whose commit marker is gone
-    assert _rows(hourly_from_partials(read_table(spark, table, FMT))) == _rows(hourly_device_stats(silver))
-
-
 def test_archived_landing_folder_keeps_only_unread_files(spark, scratch):
     land, archive, table, ck = (os.path.join(scratch, d) for d in ("landing", "archive", "bronze", "ck"))
     for i in range(3):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import event_time, ingest_clock, iso_utc
+from gaugeflow.rules import TimeForm
 
 UTC = dt.timezone.utc
 
@@ -63,7 +64,7 @@ def test_no_error_under_ansi_or_strict_parser_policy(spark):
 
 
 def test_extra_patterns_are_tried_after_the_default(spark):
-    got = _micros(spark, ["2024-03-01T10:00:00+05:30", "2024-03-01T10:00:00Z"], ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"])
+    got = _micros(spark, ["2024-03-01T10:00:00+05:30", "2024-03-01T10:00:00Z"], [TimeForm("^.*[+-][0-9]{2}:[0-9]{2}$", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")])
     assert got == [_us(2024, 3, 1, 4, 30), _us(2024, 3, 1, 10)]
 
 
