@@ -180,12 +180,9 @@ def without_spans(text: str | None, spans: list[dict]) -> str | None:
 
 def remove_benchmark_text(df: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The texts without their benchmark passages; texts with nothing else in them go, all others stay."""
-    found = find_benchmark_text(set_apart(df, text), benchmark, "whole")
-    cut = F.udf(without_spans, "string", useArrow=True)
-    hit = F.size("spans") > 0
-    rest = found.select("row", hit.alias("cut"), F.when(hit, cut(F.when(hit, F.col("whole")), "spans")).otherwise(F.col("whole")).alias("whole"))
+    rest = _searched(set_apart(df, text), benchmark, "whole", "item_id", PHRASE_WORDS, cut=True)
     some = F.col("whole").rlike("[^\\x00-\\x20]")
-    return put_back(rest.where(~F.col("cut") | some), df.columns, text)
+    return put_back(rest.where((F.size("spans") == 0) | some), df.columns, text)
 
 
 def find_benchmark_text(df: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", size: int = PHRASE_WORDS) -> DataFrame:
@@ -196,6 +193,11 @@ def find_benchmark_text(df: DataFrame, benchmark: DataFrame, text: str = "text",
     columns ``item`` and ``text``; items without words match nothing, and a null
     text has no words. Columns already named like the results are replaced.
     """
+    return _searched(df, benchmark, text, item, size, cut=False)
+
+
+def _searched(df: DataFrame, benchmark: DataFrame, text: str, item: str, size: int, cut: bool) -> DataFrame:
+    """Add what ``find_benchmark_text`` finds; with ``cut``, the step that has read the texts also cuts it out of them."""
     kept = df.drop("n_words", "spans", "items")
     names = kept.columns
     added = "n_words long, spans array<struct<first:long,end:long,from_byte:long,to_byte:long>>, items array<string>"
@@ -208,7 +210,7 @@ def find_benchmark_text(df: DataFrame, benchmark: DataFrame, text: str = "text",
     for part in range(passes):
         phrases = Phrases([tuple(r) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == part).collect()], size)
 
-        def run(batches: Iterator[pa.RecordBatch], phrases: Phrases = phrases) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], phrases: Phrases = phrases, last: bool = part == passes - 1) -> Iterator[pa.RecordBatch]:
             for batch in blocks(batches, text):
                 words = split_words(batch.column(text), PLAIN)
                 counts = np.diff(words.first)
@@ -220,6 +222,8 @@ def find_benchmark_text(df: DataFrame, benchmark: DataFrame, text: str = "text",
                     spans[r] = spans[r] + _merged(start[mine], end[mine], words, r)
                     found[r] = sorted({*found[r], *phrases.ids[owner[mine]]})
                 columns = [batch.column(name) for name in names]
+                if cut and last and any(spans):
+                    columns[names.index(text)] = pa.array(map(without_spans, batch.column(text).to_pylist(), spans), pa.string())
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(counts.astype(np.int64)), pa.array(spans, pa.list_(span)), pa.array(found, pa.list_(pa.string()))], names=schema.names)
 
         out = out.mapInArrow(run, schema)

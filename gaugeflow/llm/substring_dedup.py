@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -224,7 +225,18 @@ def remove_repeated_text(df: DataFrame, size: int = 35, key: str = "doc_id", tex
     """The texts without repeated passages; texts with nothing else in them go, all others stay as they are."""
     spans = repeated_spans(df, size, key, text)
     rows = set_apart(df, text).withColumn(key, F.col("row")[key]).join(spans, key, "left")
-    kept = F.udf(lambda value, cut: value and next(kept_words([value], [cut]))[2].decode(), "string")
-    repeats = F.col("spans").isNotNull()
-    rest = rows.select("row", repeats.alias("cut"), F.when(repeats, kept(F.when(repeats, F.col("whole")), "spans")).otherwise(F.col("whole")).alias("whole"))
-    return put_back(rest.where("not cut or whole != ''"), df.columns, text)
+    rows = rows.select("row", "whole", "spans")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "whole"):
+            hit = np.flatnonzero(batch.column("spans").is_valid())
+            texts = batch.column("whole")
+            if len(hit):
+                found = kept_words(texts.take(hit).to_pylist(), batch.column("spans").take(hit).to_pylist())
+                mask = np.zeros(batch.num_rows, bool)
+                mask[hit] = True
+                texts = pa.compute.replace_with_mask(texts, mask, pa.array([kept.decode() for *_, kept in found], texts.type))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), texts, batch.column("spans")], names=batch.schema.names)
+
+    rest = rows.mapInArrow(cut, rows.schema)
+    return put_back(rest.where("spans is null or whole != ''"), df.columns, text)
