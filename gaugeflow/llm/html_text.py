@@ -26,18 +26,25 @@ from pyspark.sql.types import StructType
 
 from gaugeflow.llm.words import blocks
 
-#: Elements whose contents are never shown as text.
-_HIDDEN = "script|style|noscript|template|title|textarea|select|option|button|svg|iframe|object"
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|(</?[a-zA-Z][^>]*>?|<[!?/][^>]*>?)|[^<]+|<", re.S | re.I)
+#: Elements whose contents are no markup; they go on to their own end tag.
+_RAW = "script|style|title|textarea|iframe"
+#: Attributes up to the end of a tag; a quoted value may hold a ">".
+_ATTRIBUTES = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|(</?[a-zA-Z]{_ATTRIBUTES}>?|<[!?/][^>]*>?)|[^<]+|<", re.S | re.I)
 _NAME = re.compile(r"</?([a-zA-Z][a-zA-Z0-9-]*)")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
+#: Numbers in names, as in id="comment-5817", tell one container from the next and not its kind.
+_DIGITS = re.compile("[0-9]+")
+
 #: Elements that nest and tell what their contents are.
 _CONTAINERS = frozenset("html head body main article section div nav header footer aside form ul ol dl table figure blockquote dialog".split())
 #: Elements that begin and end a block of text.
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr pre hr figcaption address caption".split())
+#: Elements within a line of text whose contents are not part of it.
+_HIDDEN = frozenset("noscript template select datalist button svg object".split())
 _MAIN = frozenset(("article", "main"))
-_BOILERPLATE_ELEMENTS = frozenset("head nav footer aside form dialog".split())
+_BOILERPLATE_ELEMENTS = _HIDDEN | frozenset("head nav footer aside form dialog".split())
 #: Elements that hold the page or its main text, whatever they are called: <body class="has-sidebar"> is no sidebar.
 _NEVER_BOILERPLATE = _MAIN | {"html", "body"}
 #: Words in a class, id or role that suggest menus, notices, adverts, forms and comments.
@@ -47,8 +54,8 @@ _BOILERPLATE_WORDS = frozenset(
     " social sponsor sponsored subscribe toolbar widget".split()
 )
 
-#: Distinct features kept of the labelled pages, the most frequent first.
-MOST_FEATURES = 5000
+#: Distinct features kept of the labelled pages, the most frequent first. A page's own article still tells of the others.
+MOST_FEATURES = 20_000
 #: Bounds of a word's weight, and the least cost of a tag.
 STRONGEST, LEAST_COST = 4.0, 0.02
 #: How far a name that sounds like boilerplate lowers a container's log odds of holding main text,
@@ -104,12 +111,12 @@ def pieces(page: str, weights: dict[str, float] | None = None) -> Iterator[Piece
         closing = tag[1] == "/"
         if name in _BLOCKS:
             block += 1
-        if name in _CONTAINERS:
+        if name in _CONTAINERS or name in _HIDDEN and not tag.endswith("/>"):
             if closing:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
                 del stack[depth or len(stack) :]
             else:
-                labels = [w for m in _NAMED.findall(tag) for w in re.split(r"[\s_-]+", "".join(m).lower()) if w]
+                labels = [w for m in _NAMED.findall(tag) for w in re.split(r"[\s_-]+", _DIGITS.sub("0", "".join(m).lower())) if w]
                 above = stack[-1]
                 main = above.main or name in _MAIN
                 outside = name in _BOILERPLATE_ELEMENTS or name == "header" and not main
@@ -161,12 +168,26 @@ def learn_weights(pages: DataFrame, column: str = "html") -> dict[str, float]:
     sums = counted.groupBy("feature").agg(F.sum("inside").alias("inside"), F.sum("total").alias("total")).orderBy(F.desc("total"), "feature").limit(MOST_FEATURES)
     weights = {}
     for row in sums.collect():
-        odds = math.log((row.inside + 0.5) / (row.total - row.inside + 0.5))
-        odds = max(-STRONGEST, min(STRONGEST, odds))
+        odds = _log_odds(row.inside, row.total)
         weights[row.feature] = min(odds, -LEAST_COST) if row.feature[0] == "<" else odds - SUSPICION * (row.feature[0] == "?")
     return weights
 
 
+def _log_odds(inside: int, total: int) -> float:
+    return max(-STRONGEST, min(STRONGEST, math.log((inside + 0.5) / (total - inside + 0.5))))
+
+
+def _with_own_names(page: str, weights: dict[str, float]) -> dict[str, float]:
+    """The weights, with those of the page's suspected containers that no weight is known of, by its own labelled text."""
+    read = list(pieces(page))
+    if not any(p.main for p in read) or all(suspect in weights for p in read for suspect, _ in p.suspects):
+        return weights
+    inside: dict[str, int] = defaultdict(int)
+    total: dict[str, int] = defaultdict(int)
+    _count_suspects(read, inside, total)
+    return {suspect: _log_odds(inside[suspect], n) - SUSPICION for suspect, n in total.items()} | weights
+
+
 def content_region(scores: list[float]) -> tuple[int, int]:
     """First and end index of the contiguous run of highest total; (0, 0) if none is above zero."""
     best, region, total, first = 0.0, (0, 0), 0.0, 0
@@ -181,7 +202,7 @@ def content_region(scores: list[float]) -> tuple[int, int]:
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Blocks of the content region in page order, joined by an empty line; empty when there is none."""
-    read = list(pieces(page or "", weights))
+    read = list(pieces(page or "", _with_own_names(page or "", weights)))
     # Words in elements that no labelled page has count as text. Where a page marks
     # its main text itself, boilerplate between the paragraphs doesn't divide it.
     scores = []

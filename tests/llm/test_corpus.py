@@ -208,6 +208,29 @@ def test_names_alone_do_not_lose_main_text(spark):
     assert got == {i: f"{text}\n\n{text}" if i == 2 else text for i in range(len(bodies))}
 
 
+def test_markup_never_hides_or_joins_the_text(spark):
+    text = "The main text of this page has a few more words than its menu does."
+    bodies = [
+        f'<svg-icon name="a"><p>{text}</p>',
+        f"<select-menu></select-menu><button-group><button>Go</button></button-group><p>{text}</p>",
+        f'<p><img alt="a > b" title=it\'s><svg viewBox="0 0 1 1"/>{text}</p>',
+        f"<p>{text[:20]}<svg><title>x</title><text>drawn</text></svg>{text[20:]}</p><button>unclosed",
+        f"<script type='a>b'>if (a < b) '<p>no</p>'</script><p>{text}</p><select><option>One<option>Two</select>",
+    ]
+    pages = spark.createDataFrame([(i, f"<body><article>{b}</article>") for i, b in enumerate(bodies)], "page_id int, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages, html_text.learn_weights(pages)).collect()}
+    assert got == dict.fromkeys(range(len(bodies)), text)
+
+
+def test_a_page_reads_the_same_alone_and_among_many(monkeypatch, spark):
+    text = "The main text of this page has a few more words than its menu does."
+    page = f'<body><article><p>{text}</p><section id="related-work"><p>{text}</p></section></article>'
+    monkeypatch.setattr(html_text, "MOST_FEATURES", 50)
+    others = [f'<body><article><div class="kind{chr(97 + i % 26)}{chr(97 + i // 26)}"><p>{text}</p><p>{text}</p></div></article>' for i in range(300)]
+    weights = [html_text.learn_weights(spark.createDataFrame([(p,) for p in pages], "html string")) for pages in ([page], [page, *others])]
+    assert [html_text.main_text(page, w) for w in weights] == [f"{text}\n\n{text}"] * 2
+
+
 def test_content_region_is_the_best_run():
     draw = random.Random(4)
     for _ in range(200):
