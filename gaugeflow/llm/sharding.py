@@ -86,17 +86,14 @@ def shuffle_into_shards(df: DataFrame, key: str, shards: int, seed: int = 0) ->
     give the same places; an empty table stays empty. Columns of the input that
     are named ``shard`` or ``slot`` are replaced.
     """
-    kept = df.drop("shard", "slot")
-    rows, total = numbered(kept, key, "_row")
-    schema = StructType([*kept.schema.fields]).add("shard", "integer", False).add("slot", "long", False)
-
-    names = kept.columns
+    kept = df.drop("shard", "slot").select(F.struct("*").alias("row"), F.col(key).alias("key"))
+    rows, total = numbered(kept, "key", "number")
+    schema = StructType([kept.schema["row"]]).add("shard", "integer", False).add("slot", "long", False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         permutation = FeistelPermutation(total, seed)
         for batch in batches:
-            place = permutation.place(batch.column("_row").to_numpy().astype(np.uint64)).astype(np.int64)
-            columns = [batch.column(name) for name in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array((place % shards).astype(np.int32)), pa.array(place // shards)], names=[*names, "shard", "slot"])
+            place = permutation.place(batch.column("number").to_numpy().astype(np.uint64)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array((place % shards).astype(np.int32)), pa.array(place // shards)], names=schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema).select("row.*", "shard", "slot")

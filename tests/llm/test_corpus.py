@@ -291,13 +291,26 @@ def test_shards_are_even_gapless_and_reproducible(spark):
     assert sharding.shuffle_into_shards(df.where("false"), "doc_id", 8).count() == 0
 
 
+def test_shards_take_any_column_name(spark):
+    df = spark.range(9).selectExpr("id as _row", "id as _part", "'a' as number", "id as row", "id as key")
+    placed = sharding.shuffle_into_shards(df, "key", shards=2)
+    assert placed.columns == [*df.columns, "shard", "slot"]
+    assert sorted((r.shard, r.slot) for r in placed.collect()) == [(i % 2, i // 2) for i in (0, 2, 4, 6, 8, 1, 3, 5, 7)]
+
+
 def test_licences(spark):
     notice = licences.NOTICES
     mit = next(text for text, label in ((v, k) for k, v in notice.items()) if label == "mit-notice")
     changed = mit.replace("free of charge", "for no charge at all")
-    texts = ["The MIT License, or CC-BY. MIT license", None, "", "license mit", f"x {changed} y", "GNU General Public License"]
+    draw, words = random.Random(2), mit.split()
+    pairs = [" ".join(words[i : i + 2]) for i in range(len(words) - 1)]
+    halves = " ".join(words[len(words) // 2 :] + words[: len(words) // 2])
+    shuffled = [" ".join(draw.sample(pairs, len(pairs))) for _ in range(20)]
+    texts = ["The MIT License, or CC-BY. MIT license", None, "", "license mit", f"x {changed} y", "GNU General Public License", halves, *shuffled]
     got = {r.doc_id: r for r in licences.scan_licences(table(spark, texts)).collect()}
     assert [(n.start, n.label) for n in got[0].names] == [(1, "mit"), (4, "cc-by"), (6, "mit")]
     assert [len(got[i].names) for i in range(1, 6)] == [0, 0, 0, 0, 1]
+    # The notice's words in another order are no notice.
+    assert all(not got[i].notices for i in range(6, len(texts)))
     assert [n.label for n in got[4].notices] == ["mit-notice"] and 0.7 <= got[4].notices[0].share < 1
     assert [got[i].n_words for i in (0, 1, 2)] == [8, 0, 0]
