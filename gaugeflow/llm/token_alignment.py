@@ -69,21 +69,32 @@ class Window(NamedTuple):
     links: bytes
 
 
-def align_window(first: list[int], second: list[int], first_bytes: list[bytes], second_bytes: list[bytes]) -> Window:
+class Side(NamedTuple):
+    """What aligning needs of a vocabulary: each id as text with a comma before it, and the number of its bytes."""
+
+    names: list[str]
+    sizes: list[int]
+
+
+def align_window(first: list[int], second: list[int], a: Side, b: Side) -> Window:
     """Group the tokens of both sides, which spell the same bytes."""
-    groups, links = [], []
-    j = from_i = from_j = ahead = 0
-    for i, token in enumerate(first, 1):
+    groups, links = [], array("q")
+    rest = iter(second)
+    left = right = ""
+    ahead = 0
+    for token in first:
         # How many bytes the first side is ahead; the second side catches up.
-        ahead += len(first_bytes[token])
+        ahead += a.sizes[token]
+        left += a.names[token]
         while ahead > 0:
-            ahead -= len(second_bytes[second[j]])
-            j += 1
+            other = next(rest)
+            ahead -= b.sizes[other]
+            right += b.names[other]
         if ahead == 0:
-            groups.append(",".join(map(str, first[from_i:i])) + "|" + ",".join(map(str, second[from_j:j])))
-            links.append(token << 32 | second[j - 1])
-            from_i, from_j = i, j
-    return Window(";".join(groups), array("q", links).tobytes())
+            groups.append(left[1:] + "|" + right[1:])
+            links.append(token << 32 | other)
+            left = right = ""
+    return Window(";".join(groups), links.tobytes())
 
 
 class Aligner:
@@ -91,7 +102,8 @@ class Aligner:
 
     def __init__(self, first: Vocabulary, second: Vocabulary) -> None:
         self.sides = first, second
-        self.lengths = [np.array([len(b) for b in v.token_bytes], np.int64) for v in self.sides]
+        self.written = [Side([f",{i}" for i in range(len(v.token_bytes))], list(map(len, v.token_bytes))) for v in self.sides]
+        self.lengths = [np.array(side.sizes, np.int64) for side in self.written]
         self.spaced = [np.array([b[:1] == b" " for b in v.token_bytes]) for v in self.sides]
         self.known: dict[bytes, Window] = {}
 
@@ -123,7 +135,7 @@ class Aligner:
         return (np.cumsum(lengths) - lengths)[marked], marked
 
     def _aligned(self, key: bytes, first: list[int], second: list[int]) -> Window:
-        window = align_window(first, second, *(v.token_bytes for v in self.sides))
+        window = align_window(first, second, *self.written)
         if len(first) + len(second) <= REMEMBERED_TOKENS:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
