@@ -72,18 +72,20 @@ def segment_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(out).view(np.int64) if out else np.empty(0, np.int64), spare
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) over which all similar sets hang together, from rows (id, segments, spare) without copies.
+def candidate_links(keys: DataFrame, spares: DataFrame) -> DataFrame:
+    """Links (a, b) over which all similar sets hang together, from rows (id, segments) and (id, spare) without copies.
 
     Each set is linked with the first one that has one of its rarest segments.
+    ``keys`` is computed twice: once to count segments, once to bring those that
+    are shared back to their texts.
     """
-    segment = sets.select("id", F.explode("segments").alias("segment"))
+    segment = keys.select("id", F.explode("segments").alias("segment"))
     shared = segment.groupBy("segment").agg(F.count("*").alias("texts")).where("texts > 1")
     listed = segment.join(shared, "segment").groupBy("id", F.pmod("segment", F.lit(LISTS)).cast("int").alias("list"))
     common = listed.agg(F.sort_array(F.collect_list(F.struct("texts", "segment")), asc=False).alias("common"))
     spare = F.get("spare", F.col("list"))
     rarest = F.slice("common", spare + 1, F.greatest(F.size("common") - spare, F.lit(0)))
-    rare = saved(common.join(sets.select("id", "spare"), "id").select("id", F.explode(rarest).alias("key")).select("id", "key.segment"), "rare")
+    rare = saved(common.join(spares, "id").select("id", F.explode(rarest).alias("key")).select("id", "key.segment"), "rare")
     least = rare.groupBy("segment").agg(F.min("id").alias("least"), F.count("*").alias("texts")).where("texts > 1")
     return rare.join(least, "segment").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
 
@@ -148,24 +150,29 @@ def similar_texts(df: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     """
     source = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             sets = ngram_sets(batch.column("text"), n)
             sums = np.array([[mixed(s).sum(dtype=np.uint64), mixed(~s).sum(dtype=np.uint64)] for s in sets], np.uint64).view(np.int64)
-            keys = [segment_keys(s, percent) for s in sets]
-            ends = np.cumsum([0, *(len(k) for k, _ in keys)]).astype(np.int32)
-            listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([k for k, _ in keys])))
-            spare = pa.ListArray.from_arrays(pa.array(np.arange(0, LISTS * len(keys) + 1, LISTS, np.int32)), pa.array(np.concatenate([s for _, s in keys])))
-            columns = [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), listed, spare]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "s1", "s2", "segments", "spare"])
-
-    sets = saved(source.mapInArrow(segments, "id long, n long, s1 long, s2 long, segments array<long>, spare array<int>"), "segments")
+            spares = np.concatenate([segment_keys(s, percent)[1] for s in sets])
+            spare = pa.ListArray.from_arrays(pa.array(np.arange(0, LISTS * len(sets) + 1, LISTS, np.int32)), pa.array(spares))
+            columns = [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), spare]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "s1", "s2", "spare"])
+
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            keys = [segment_keys(s, percent)[0] for s in ngram_sets(batch.column("text"), n)]
+            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))], names=["id", "segments"])
+
+    sets = saved(source.mapInArrow(measure, "id long, n long, s1 long, s2 long, spare array<int>"), "sets")
     filled = sets.where("n > 0 and id is not null")
     copies = filled.groupBy("n", "s1", "s2").agg(F.min("id").alias("first"))
-    first = filled.select("id", "n", "s1", "s2").join(copies, ["n", "s1", "s2"]).select("id", "first")
+    first = saved(filled.select("id", "n", "s1", "s2").join(copies, ["n", "s1", "s2"]).select("id", "first"), "copies")
 
-    # One of each group of copies stands for all.
-    candidates = candidate_links(filled.join(first.where("id = first").select("id"), "id", "left_semi"))
+    # One of each group of copies stands for all. Segments take as much room as the texts, so they are computed where needed and not stored.
+    once = source.where("id is not null").join(first.where("id != first").select("id"), "id", "left_anti")
+    candidates = candidate_links(once.mapInArrow(segments, "id long, segments array<long>"), filled.select("id", "spare"))
     groups = connected_components(candidates).withColumnRenamed("component", "group")
 
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts"))

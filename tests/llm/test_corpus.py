@@ -78,7 +78,8 @@ def test_similar_texts_equal_brute_force(spark, texts, monkeypatch):
 def candidate_groups(spark, sets, percent):
     """The group of each set over candidate links; a set without a link is its own."""
     rows = [(i, *(x.tolist() for x in jaccard_join.segment_keys(s, percent))) for i, s in enumerate(sets)]
-    links = jaccard_join.candidate_links(spark.createDataFrame(rows, "id long, segments array<long>, spare array<int>"))
+    keyed = spark.createDataFrame(rows, "id long, segments array<long>, spare array<int>")
+    links = jaccard_join.candidate_links(keyed, keyed)
     found = {r.id: r.component for r in connected_components(links).collect()}
     return [found.get(i, i) for i in range(len(sets))]
 
