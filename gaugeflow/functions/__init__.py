@@ -7,7 +7,7 @@ from gaugeflow.functions.payload import (
     parse_payload,
     parse_readings_array,
 )
-from gaugeflow.functions.times import event_time, ingest_clock, iso_utc
+from gaugeflow.functions.times import event_time, ingest_clock, iso_utc, utc_date, utc_month
 
 __all__ = [
     "encode_body",
@@ -18,4 +18,6 @@ __all__ = [
     "iso_utc",
     "parse_payload",
     "parse_readings_array",
+    "utc_date",
+    "utc_month",
 ]

@@ -65,3 +65,14 @@ def iso_utc(column: Column | str) -> Column:
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     wall_clock = F.timestamp_add("SECOND", seconds, epoch)
     return F.concat(F.translate(wall_clock.cast("string"), " ", "T"), F.lit("Z"))
+
+
+def utc_date(column: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    days = F.floor(F.unix_seconds(_col(column)) / 86_400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def utc_month(column: Column | str) -> Column:
+    """The first day of an instant's UTC month."""
+    return F.trunc(utc_date(column), "month")

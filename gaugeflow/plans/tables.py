@@ -13,13 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.times import event_time, iso_utc
-from gaugeflow.operators import alerts, cleaning, history, lines, messages, monitoring, positions, profile, reports, timeseries
+from gaugeflow.operators import alerts, cleaning, history, lines, messages, monitoring, positions, profile, registry, reports, timeseries, ventilation
 from gaugeflow.rules import DEFAULT_TOPIC, POSITION_COLUMNS
 from gaugeflow.sources.tables import read_named, read_table, write_keyed, write_new_table
 from gaugeflow.streaming.workspace import fresh_location
 
 # The fixed ingest clock of the projection reports, which makes their output reproducible.
 FIXED_CLOCK = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+# Readings from this time on decide where a device stands in the registry.
+REGISTRY_SINCE = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -284,6 +286,33 @@ def unusual_readings(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.unusual_readings(_t(spark, folder, "silver_readings"))
 
 
+def sensor_peer_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each sensor reads above or below its peers in the same building and month, to find those that need calibration."""
+    return monitoring.peer_offsets(_t(spark, folder, "silver_readings"))
+
+
+def floor_co2_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of measured and of high CO2 per floor and day, as evidence of sufficient ventilation."""
+    return ventilation.floor_co2_hours(_t(spark, folder, "silver_readings"))
+
+
+def standard_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver readings with one spelling per building, type and unit, written as a table for reports."""
+    return _written(spark, "standard-readings", registry.standard_readings(_t(spark, folder, "silver_readings")))
+
+
+def registry_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The device registry with new, moved and silent devices brought up to date, written as the new registry."""
+    updated = registry.updated_registry(_t(spark, folder, "silver_readings"), _t(spark, folder, "device_registry"), REGISTRY_SINCE)
+    return _written(spark, "device-registry", updated)
+
+
+def _written(spark: SparkSession, label: str, df: DataFrame) -> DataFrame:
+    target = fresh_location(spark, label)
+    write_new_table(df, target, "parquet")
+    return read_table(spark, target, "parquet")
+
+
 # Landed files --------------------------------------------------------------
 
 

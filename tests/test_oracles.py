@@ -52,6 +52,10 @@ EXACT = [
     (plans.co2_floor_climate, "co2_floor_climate"),
     (plans.unusual_readings, "unusual_readings"),
     (plans.co2_alerts, "co2_alerts"),
+    (plans.sensor_peer_offsets, "sensor_peer_offsets"),
+    (plans.floor_co2_hours, "floor_co2_hours"),
+    (plans.standard_readings, "standard_readings"),
+    (plans.registry_update, "registry_update"),
 ]
 
 
