@@ -32,6 +32,8 @@ ANCHOR_WORDS = 16
 #: Words of a reference shard, on average, and places of an anchor beyond which its windows are counted by hash.
 SHARD_WORDS = 100_000
 COMMON = 500
+#: Anchors with more than this share of all places are broadcast to the places; there are fewer of them than one over the share.
+FREQUENT_SHARE = 1e-4
 
 
 def anchors(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +145,8 @@ def repeated_spans(df: DataFrame, size: int = 35, key: str = "doc_id", text: str
 
     placed = saved(source.mapInArrow(find, "id long, anchor long, first int, last int"), "anchors")
     again = placed.groupBy("anchor").agg(F.count("*").alias("places"), F.min(F.xxhash64("id", F.shiftright("first", 11))).alias("home")).where("places > 1")
-    shared = placed.join(again, "anchor").select("id", F.struct("first", "last", "home", (F.col("places") > COMMON).alias("common")).alias("range"))
+    shared = _with_anchor(placed, saved(again, "shared-anchors"))
+    shared = shared.select("id", F.struct("first", "last", "home", (F.col("places") > COMMON).alias("common")).alias("range"))
     ranges = shared.groupBy("id").agg(F.sort_array(F.collect_list("range")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,6 +197,13 @@ def repeated_spans(df: DataFrame, size: int = 35, key: str = "doc_id", text: str
     return spans.withColumnRenamed("id", key)
 
 
+def _with_anchor(placed: DataFrame, again: DataFrame) -> DataFrame:
+    """The places of the anchors in ``again``, beside what is known of each; no task reads all places of a frequent one."""
+    frequent = F.col("places") > FREQUENT_SHARE * (again.agg(F.sum("places")).first()[0] or 0)
+    few, others = F.broadcast(again.where(frequent)), again.where(~frequent)
+    return placed.join(few, "anchor").unionByName(placed.join(few, "anchor", "left_anti").join(others, "anchor"))
+
+
 def _joined(parts: list[dict]) -> Iterator[tuple[int, int, int, bool]]:
     """Ranges of windows, neighbours of the same home as one; those of common anchors stay apart."""
     now = None
