@@ -32,7 +32,7 @@ ANCHOR_WORDS = 16
 #: Words of a reference shard, on average, and places of an anchor beyond which its windows are counted by hash.
 SHARD_WORDS = 100_000
 COMMON = 500
-#: Anchors with more than this share of all places are broadcast to the places; there are fewer of them than one over the share.
+#: Keys with more than this share of all rows are broadcast to the rows; there are fewer of them than one over the share.
 FREQUENT_SHARE = 1e-4
 
 
@@ -145,7 +145,7 @@ def repeated_spans(df: DataFrame, size: int = 35, key: str = "doc_id", text: str
 
     placed = saved(source.mapInArrow(find, "id long, anchor long, first int, last int"), "anchors")
     again = placed.groupBy("anchor").agg(F.count("*").alias("places"), F.min(F.xxhash64("id", F.shiftright("first", 11))).alias("home")).where("places > 1")
-    shared = _with_anchor(placed, saved(again, "shared-anchors"))
+    shared = _beside(placed, saved(again, "shared-anchors"), "anchor", "places")
     shared = shared.select("id", F.struct("first", "last", "home", (F.col("places") > COMMON).alias("common")).alias("range"))
     ranges = shared.groupBy("id").agg(F.sort_array(F.collect_list("range")).alias("ranges"))
 
@@ -190,18 +190,21 @@ def repeated_spans(df: DataFrame, size: int = 35, key: str = "doc_id", text: str
     windows = runs.select("run", "times", F.posexplode("windows").alias("at", "window"))
     twice = windows.groupBy("window").agg(F.sum("times").alias("found")).where("found > 1").select("window")
     # A run has fewer windows than a window has words, so those that repeat cover one span.
-    again = windows.join(twice, "window").groupBy("run").agg(F.min("at").alias("low"), F.max("at").alias("high"))
-    counted = places.join(again, "run").select("id", (F.col("first") + F.col("low")).cast("long").alias("first"), (F.col("first") + F.col("high") + size).cast("long").alias("end"))
+    again = windows.join(twice, "window").groupBy("run").agg(F.first("times").alias("times"), F.min("at").alias("low"), F.max("at").alias("high"))
+    counted = _beside(places.select("id", "first", "run"), saved(again, "repeated-runs"), "run", "times").select("id", (F.col("first") + F.col("low")).cast("long").alias("first"), (F.col("first") + F.col("high") + size).cast("long").alias("end"))
 
     spans = matched.union(counted).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
     return spans.withColumnRenamed("id", key)
 
 
-def _with_anchor(placed: DataFrame, again: DataFrame) -> DataFrame:
-    """The places of the anchors in ``again``, beside what is known of each; no task reads all places of a frequent one."""
-    frequent = F.col("places") > FREQUENT_SHARE * (again.agg(F.sum("places")).first()[0] or 0)
-    few, others = F.broadcast(again.where(frequent)), again.where(~frequent)
-    return placed.join(few, "anchor").unionByName(placed.join(few, "anchor", "left_anti").join(others, "anchor"))
+def _beside(rows: DataFrame, known: DataFrame, key: str, count: str) -> DataFrame:
+    """The rows whose ``key`` is in ``known``, beside what is known of it; no task gets all rows of a frequent key.
+
+    ``known`` names each key once, with the number of its rows in ``count``.
+    """
+    frequent = F.col(count) > FREQUENT_SHARE * (known.agg(F.sum(count)).first()[0] or 0)
+    few, others = F.broadcast(known.where(frequent)), known.where(~frequent)
+    return rows.join(few, key).unionByName(rows.join(few, key, "left_anti").join(others, key))
 
 
 def _joined(parts: list[dict]) -> Iterator[tuple[int, int, int, bool]]:
