@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from gaugeflow.rules import READING_FIELDS, READING_SCHEMA
 
@@ -16,18 +16,25 @@ def _col(c: Column | str) -> Column:
 def parse_payload(column: Column | str, schema: StructType = READING_SCHEMA) -> Column:
     """Parse JSON text into a reading struct, permissively.
 
-    Field names match exactly. A value that does not fit its field's type is
-    null while the other fields keep their values; missing fields are null and
-    extra fields are ignored. Null or empty text gives a null struct;
-    malformed or cut text, top-level arrays and anything after the object give
-    a struct of nulls.
+    Field names match exactly. Text fields take numbers as they are written. A
+    value that does not fit its field's type is null while the other fields keep
+    their values; missing fields are null and extra fields are ignored. Null or
+    empty text gives a null struct; malformed or cut text, top-level arrays and
+    anything after the object give a struct of nulls.
     """
     text = _col(column)
     nothing = F.from_json(F.lit("{}"), schema)
-    only = F.transform(F.array(sole_element(text, schema)), lambda found: F.coalesce(found, nothing))
+    only = F.transform(F.array(sole_element(_quoted_numbers(text, schema), schema)), lambda found: F.coalesce(found, nothing))
     return F.when(text != "", only[0])
 
 
+def _quoted_numbers(text: Column, schema: StructType) -> Column:
+    """The JSON text with the numbers of text fields in quotes: the reader would turn a version 3.10 into 3.1."""
+    names = "|".join(f"\\Q{f.name}\\E" for f in schema.fields if isinstance(f.dataType, StringType))
+    number = "-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(text, f'("(?:{names})"\\s*:\\s*)({number})(?=\\s*[,}}])', '$1"$2"')
+
+
 def sole_element(text: Column, kind: DataType) -> Column:
     """The one JSON object that ``text`` holds; null when it holds anything before or behind it.
 

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeflow.functions.payload import encode_body, encode_key, parse_payload
 from gaugeflow.functions.times import ClockLike, iso_utc
@@ -29,6 +30,7 @@ from gaugeflow.operators.cleaning import (
 from gaugeflow.rules import (
     DEFAULT_RULES,
     DEFAULT_TOPIC,
+    DEVICE_FIELDS,
     POSITION_COLUMNS,
     READING_FIELDS,
     SILVER_COLUMNS,
@@ -84,8 +86,22 @@ def messages_to_silver_rows(df: DataFrame, rules: SensorRules = DEFAULT_RULES, c
 
 
 def clean_messages(df: DataFrame, rules: SensorRules = DEFAULT_RULES, clock: ClockLike = None) -> DataFrame:
-    """Envelopes to Silver rows: decode, parse once, derive times, drop invalid readings."""
-    return valid_rows(parsed_messages(df, rules), SILVER_COLUMNS, rules, clock)
+    """Envelopes to Silver rows: decode, parse once, derive times, drop invalid readings.
+
+    Further fields in ``rules.schema`` follow Silver's usual columns.
+    """
+    return valid_rows(parsed_messages(df, rules), rules.silver_columns, rules, clock)
+
+
+def with_body_fields(silver: DataFrame, fields: StructType = DEVICE_FIELDS) -> DataFrame:
+    """Silver rows followed by further fields of the message body stored with them; the other columns stay as they are.
+
+    Names match exactly, at the body's top level. A missing field, one that does
+    not fit its type, and a body that is not one JSON object give null. Columns that
+    are there already are derived anew, so a second run changes nothing.
+    """
+    stored = [c for c in silver.columns if c not in fields.names]
+    return silver.select(*stored, F.inline(F.array(parse_payload("raw_json", fields))))
 
 
 def parsed_messages(df: DataFrame, rules: SensorRules = DEFAULT_RULES) -> DataFrame:

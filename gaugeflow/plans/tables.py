@@ -307,6 +307,13 @@ def registry_update(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, "device-registry", updated)
 
 
+def silver_new_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver with firmware, signal strength and battery level as columns, filled from the stored message bodies."""
+    source = f"{folder.rstrip('/')}/silver_readings.parquet"
+    extended = history.add_silver_fields(spark, source, target=fresh_location(spark, "extended-silver"), fmt="parquet")
+    return read_table(spark, extended, "parquet").drop("batch_id")
+
+
 def _written(spark: SparkSession, label: str, df: DataFrame) -> DataFrame:
     target = fresh_location(spark, label)
     write_new_table(df, target, "parquet")

@@ -117,5 +117,16 @@ class SensorRules:
     def with_ranges(self, ranges: Mapping[str, tuple[float, float]]) -> SensorRules:
         return replace(self, ranges=MappingProxyType(dict(ranges)))
 
+    def with_fields(self, fields: StructType) -> SensorRules:
+        """These rules with further fields read from each message body, which Silver then keeps as columns of its own."""
+        return replace(self, schema=StructType([*self.schema.fields, *fields.fields]))
+
+    @property
+    def silver_columns(self) -> tuple[str, ...]:
+        """Silver's columns: the usual ones, then those of further body fields."""
+        return (*SILVER_COLUMNS, *(name for name in self.schema.names if name not in READING_FIELDS))
+
 
 DEFAULT_RULES = SensorRules()
+# What newer devices report about themselves in each message body.
+DEVICE_FIELDS = StructType([StructField("fw", StringType()), StructField("rssi", IntegerType()), StructField("battery_pct", IntegerType())])

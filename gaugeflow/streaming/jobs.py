@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeflow.functions.times import ClockLike
 from gaugeflow.operators.cleaning import clean_readings, invalid_rows, self_check, valid_rows, with_event_time
 from gaugeflow.operators.messages import clean_messages, invalid_messages, parsed_messages
-from gaugeflow.rules import BRONZE_COLUMNS, DEFAULT_RULES, SILVER_COLUMNS, SensorRules
+from gaugeflow.rules import BRONZE_COLUMNS, DEFAULT_RULES, SensorRules
 from gaugeflow.sources.files import EVERY_AGE, json_stream
 from gaugeflow.sources.tables import DEFAULT_FORMAT, append_to_table, trigger_kwargs, write_part
 
@@ -90,7 +90,7 @@ def ingest_messages(
         return append_to_table(clean_messages(envelopes, rules, clock), table, checkpoint, fmt, trigger)
     return _split_sink(
         parsed_messages(envelopes, rules),
-        lambda b: valid_rows(b, SILVER_COLUMNS, rules, clock),
+        lambda b: valid_rows(b, rules.silver_columns, rules, clock),
         lambda b: invalid_messages(b, rules),
         table,
         quarantine,
