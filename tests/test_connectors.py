@@ -17,6 +17,7 @@ import gaugeflow
 from gaugeflow.operators.messages import message_frame
 from gaugeflow.rules import PRODUCER_OPTIONS
 from gaugeflow.sources import topic
+from gaugeflow.sources.files import LISTING_TASKS, json_stream
 from gaugeflow.sources.tables import read_table
 
 
@@ -99,3 +100,15 @@ def test_topic_readers_name_offsets_and_loss_rules():
 def test_producer_options_reach_the_writer():
     writer = topic._producer(Recorder(), "broker:9092", "t", {"kafka.linger.ms": "5"})
     assert writer.options == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "t", "kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms": "5"}
+
+
+def test_file_stream_lists_with_a_few_tasks_a_core(spark, tmp_path):
+    most = 4 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get(LISTING_TASKS)
+    try:
+        for given, kept in ((10_000, most), (2, 2)):
+            spark.conf.set(LISTING_TASKS, str(given))
+            json_stream(spark, str(tmp_path))
+            assert int(spark.conf.get(LISTING_TASKS)) == kept
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
