@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.components import connected_components
@@ -76,12 +76,12 @@ def candidate_links(keys: DataFrame, spares: DataFrame) -> DataFrame:
     """Links (a, b) over which all similar sets hang together, from rows (id, segments) and (id, spare) without copies.
 
     Each set is linked with the first one that has one of its rarest segments.
-    ``keys`` is computed twice: once to count segments, once to bring those that
-    are shared back to their texts.
+    Segments take more room than the texts, so they are shuffled only once: they
+    are counted where they meet, next to the texts that have them.
     """
     segment = keys.select("id", F.explode("segments").alias("segment"))
-    shared = segment.groupBy("segment").agg(F.count("*").alias("texts")).where("texts > 1")
-    listed = segment.join(shared, "segment").groupBy("id", F.pmod("segment", F.lit(LISTS)).cast("int").alias("list"))
+    shared = segment.withColumn("texts", F.count("*").over(Window.partitionBy("segment"))).where("texts > 1")
+    listed = shared.groupBy("id", F.pmod("segment", F.lit(LISTS)).cast("int").alias("list"))
     common = listed.agg(F.sort_array(F.collect_list(F.struct("texts", "segment")), asc=False).alias("common"))
     spare = F.get("spare", F.col("list"))
     rarest = F.slice("common", spare + 1, F.greatest(F.size("common") - spare, F.lit(0)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm import decontamination, html_text, jaccard_join, language_id, licences, packing, sharding, substring_dedup, token_counts, vector_search
 from gaugeflow.llm.components import connected_components
+from gaugeflow.llm.jaccard_join import LISTS
 
 SCHEMA = "doc_id long, text string, lang string, spans int, n_words int, score string, id int"
 
@@ -84,6 +85,20 @@ def candidate_groups(spark, sets, percent):
     return [found.get(i, i) for i in range(len(sets))]
 
 
+def test_segments_are_computed_and_shuffled_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(i, [LISTS * i, LISTS * (i // 2 + 100)], [0] * LISTS) for i in range(10)], "id long, segments array<long>, spare array<int>")
+    links = jaccard_join.candidate_links(rows.select("id", "segments").mapInArrow(counted, "id long, segments array<long>"), rows)
+    assert sorted(map(tuple, links.collect())) == [(i + 1, i) for i in range(0, 10, 2)]
+    assert computed.value == 10
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_sets_at_the_threshold_are_candidates(spark, percent):
     draw = np.random.default_rng(7)
