@@ -1,19 +1,20 @@
 """Align the tokens that two tokenizers cut the same texts into.
 
-Both tokenizers encode a whole text. Where a token that begins with a space
-starts in both, the tokens before it end together: such places, verified on the
-byte offsets, cut a text into short windows. A window is the tuple of its token
-ids, and texts are made of few different ones, so each is aligned once and then
-looked up. Within a window, tokens fall into groups at every byte where tokens of
-both sides end, and the two tokens that end there are linked.
+Neither tokenizer has a token that goes on past the end of a word, and both begin
+a new one at a space after a word. So a text is cut there, and texts are made of few
+different pieces: each is encoded and aligned once and then looked up. Within a
+piece, tokens fall into groups at every byte where tokens of both sides end, and
+the two tokens that end there are linked.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +29,10 @@ from gaugeflow.llm.words import blocks, saved
 
 #: How byte-level vocabularies of this family split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Tokens of a window that is remembered at most, and windows remembered before a task begins anew.
-REMEMBERED_TOKENS, REMEMBERED = 64, 500_000
+#: Characters of a piece that is remembered at most, and pieces remembered before a task begins anew.
+REMEMBERED_CHARS, REMEMBERED = 64, 500_000
+#: The space between two pieces: one after a character that is no white space, but not the text's last character.
+_CUT = re.compile(r" (?<=\S )(?!\Z)")
 
 _ADDED = "n_first long, n_second long, groups string, n_groups long, links array<long>, times array<int>"
 
@@ -62,9 +65,11 @@ def sentence_pieces(path: str) -> Vocabulary:
     return Vocabulary(lambda texts: model.encode(texts, num_threads=1), [spelled(token) for token in range(model.get_piece_size())])
 
 
-class Window(NamedTuple):
-    """An aligned window: its groups as text, and the linked id pairs as 64-bit numbers in a row."""
+class Piece(NamedTuple):
+    """An aligned piece: its tokens on both sides, its groups as text, and the linked id pairs as 64-bit numbers in a row."""
 
+    n_first: int
+    n_second: int
     groups: str
     links: bytes
 
@@ -76,7 +81,7 @@ class Side(NamedTuple):
     sizes: list[int]
 
 
-def align_window(first: list[int], second: list[int], a: Side, b: Side) -> Window:
+def align_piece(first: list[int], second: list[int], a: Side, b: Side) -> Piece:
     """Group the tokens of both sides, which spell the same bytes."""
     groups, links = [], array("q")
     rest = iter(second)
@@ -94,64 +99,42 @@ def align_window(first: list[int], second: list[int], a: Side, b: Side) -> Windo
             groups.append(left[1:] + "|" + right[1:])
             links.append(token << 32 | other)
             left = right = ""
-    return Window(";".join(groups), links.tobytes())
+    return Piece(len(first), len(second), ";".join(groups), links.tobytes())
 
 
 class Aligner:
-    """Aligns whole texts and remembers windows by their ids."""
+    """Aligns whole texts and remembers their pieces."""
 
     def __init__(self, first: Vocabulary, second: Vocabulary) -> None:
         self.sides = first, second
         self.written = [Side([f",{i}" for i in range(len(v.token_bytes))], list(map(len, v.token_bytes))) for v in self.sides]
-        self.lengths = [np.array(side.sizes, np.int64) for side in self.written]
-        self.spaced = [np.array([b[:1] == b" " for b in v.token_bytes]) for v in self.sides]
-        self.known: dict[bytes, Window] = {}
-
-    def windows(self, text: str, first: list[int], second: list[int]) -> list[Window] | None:
-        """The text's windows in order; None if either side does not spell the text with a space before it."""
-        spelled = b" " + text.encode()
-        if any(b"".join(map(v.token_bytes.__getitem__, ids)) != spelled for v, ids in zip(self.sides, (first, second))):
-            return None
-        tokens = [np.array(first, np.int32), np.array(second, np.int32)]
-        (at_a, in_a), (at_b, in_b) = (self._spaced_starts(side, ids) for side, ids in enumerate(tokens))
-        _, a, b = np.intersect1d(at_a, at_b, assume_unique=True, return_indices=True)
-        # Both sides begin with the text's own space, so the first window starts at 0.
-        cuts_a, cuts_b = np.append(in_a[a], len(first)), np.append(in_b[b], len(second))
-        # Window after window, its ids of the first side and, as negative numbers, those of the second.
-        places = [np.arange(len(ids)) + np.repeat(other[:-1], np.diff(cuts)) for ids, cuts, other in ((first, cuts_a, cuts_b), (second, cuts_b, np.append(cuts_a[1:], 0)))]
-        ids = np.empty(len(first) + len(second), np.int32)
-        ids[places[0]], ids[places[1]] = tokens[0], ~tokens[1]
-        packed, ends = ids.tobytes(), (4 * (cuts_a + cuts_b)).tolist()
-        keys = [packed[i:j] for i, j in zip(ends, ends[1:])]
-        found = list(map(self.known.get, keys))
-        new = [i for i, window in enumerate(found) if window is None]
-        for i, at_a, end_a, at_b, end_b in zip(new, *(cuts[k].tolist() for cuts in (cuts_a, cuts_b) for k in (new, np.add(new, 1).astype(int)))):
-            found[i] = self._aligned(keys[i], first[at_a:end_a], second[at_b:end_b])
-        return found
-
-    def _spaced_starts(self, side: int, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lengths = self.lengths[side][tokens]
-        marked = np.flatnonzero(self.spaced[side][tokens])
-        return (np.cumsum(lengths) - lengths)[marked], marked
-
-    def _aligned(self, key: bytes, first: list[int], second: list[int]) -> Window:
-        window = align_window(first, second, *self.written)
-        if len(first) + len(second) <= REMEMBERED_TOKENS:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[key] = window
-        return window
+        self.known: dict[str, Piece | None] = {}
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Align new pieces; one that either side does not spell with a space before it is None."""
+        for piece, *both in zip(pieces, *(v.encode(pieces) for v in self.sides)):
+            spelled = b" " + piece.encode()
+            same = all(b"".join(map(v.token_bytes.__getitem__, ids)) == spelled for v, ids in zip(self.sides, both))
+            self.known[piece] = align_piece(*both, *self.written) if same else None
 
     def rows(self, texts: list[str | None]) -> Iterator[tuple]:
         """For each text the values of the added columns."""
-        given = [text or "" for text in texts]
-        for text, first, second in zip(given, *(v.encode(given) for v in self.sides)):
-            windows = self.windows(text, first, second) if text else None
-            if windows is None:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        cut = [_CUT.split(text) if text else [] for text in texts]
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
+        self._learn(new)
+        for pieces in cut:
+            found = list(map(self.known.__getitem__, pieces))
+            if not found or None in found:
                 yield 0, 0, None, 0, [], []
                 continue
-            links = np.frombuffer(b"".join([w.links for w in windows]), np.int64)
-            yield len(first), len(second), ";".join([w.groups for w in windows]), len(links), *np.unique(links, return_counts=True)
+            n_first, n_second, groups, pairs = zip(*found)
+            links = np.frombuffer(b"".join(pairs), np.int64)
+            yield sum(n_first), sum(n_second), ";".join(groups), len(links), *np.unique(links, return_counts=True)
+        for piece in new:
+            if len(piece) > REMEMBERED_CHARS:
+                del self.known[piece]
 
 
 def align_tokens(df: DataFrame, first: Callable[[], Vocabulary], second: Callable[[], Vocabulary], text: str = "text") -> DataFrame:

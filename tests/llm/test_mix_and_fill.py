@@ -81,3 +81,16 @@ def test_alignment_keeps_other_columns_and_takes_empty_tables(spark):
     # " Hello" and " there" each stand twice, linked once in each text.
     assert sorted((r.id or 0, r.n_groups, r.n_links, r.n_best, r.count_sum) for r in found) == [(0, 0, 0, 0, 0), (1, 2, 2, 2, 4), (1, 2, 2, 2, 4)]
     assert token_alignment.score_links(token_alignment.align_tokens(table.limit(0), ranks, pieces)).count() == 0
+
+
+def test_alignment_encodes_each_different_piece_once():
+    encoded = []
+    plain = token_alignment.Vocabulary(lambda texts: [list(f" {t}".encode()) for t in texts], [bytes([i]) for i in range(256)])
+    noted = plain._replace(encode=lambda texts: encoded.extend(texts) or plain.encode(texts))
+    aligner = token_alignment.Aligner(plain, noted)
+    texts = ["a b " * 50, "b  a\n a b", " a", None, "", " "]
+    found = [*aligner.rows(texts), *aligner.rows(texts)]
+    # Each byte is a token, so what is linked spells the text with a space before it.
+    assert [row[0] for row in found[:6]] == [201, 10, 3, 0, 0, 2]
+    assert [row[2] for row in found[:6]] == [";".join(f"{i}|{i}" for i in f" {t}".encode()) if t else None for t in texts]
+    assert sorted(encoded) == [" ", " a", " a\n a", "a", "b", "b "]
